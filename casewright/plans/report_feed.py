@@ -123,14 +123,19 @@ def rolled_shifts(staff: Column, dos: Column, case_stop: Column) -> Column:
     return F.aggregate(staff, init, step, lambda acc: acc["out"])
 
 
-def _case_stop(b) -> Column:
-    return _last_event(carried_events(b), ["Anesthesia Stop", "Transfer of Care & Report Given", "Stop Data Collection"])
+STOP_LABELS = ["Anesthesia Stop", "Transfer of Care & Report Given", "Stop Data Collection"]
+
+
+def _staged_staff(b: DataFrame) -> DataFrame:
+    """Reports with the staff lines and the case stop computed once."""
+    s1 = b.select("*", staff_lines(b).alias("_staff"), carried_events(b).alias("_ev"))
+    s2 = s1.select("*", _last_event(F.col("_ev"), STOP_LABELS).alias("_stop"))
+    return s2.select("*", rolled_shifts(F.col("_staff"), _dos(F.col("lines")), F.col("_stop")).alias("_shifts"))
 
 
 def roll_shift_times(report_texts: DataFrame) -> DataFrame:
-    b = report_base(report_texts)
-    shifts = rolled_shifts(staff_lines(b), _dos(F.col("lines")), _case_stop(b))
-    return (b.select("SourceFile", F.explode(shifts).alias("s"))
+    b = _staged_staff(report_base(report_texts))
+    return (b.select("SourceFile", F.explode("_shifts").alias("s"))
             .select("SourceFile", F.col("s.Rank").alias("Rank"), F.col("s.StartTime").alias("StartTime"),
                     F.col("s.StopTime").alias("StopTime")))
 
@@ -140,9 +145,9 @@ PROVIDER_COLUMNS = ["CSN", "SourceFile", "Rank", "TypeProvider", "RawNameProvide
 
 
 def report_providers(report_texts: DataFrame) -> DataFrame:
-    b = report_base(report_texts)
-    staff = staff_lines(b)
-    shifts = rolled_shifts(staff, _dos(F.col("lines")), _case_stop(b))
+    b = _staged_staff(report_base(report_texts))
+    staff = F.col("_staff")
+    shifts = F.col("_shifts")
     anes = F.transform(F.arrays_zip(staff.alias("s"), shifts.alias("t")), lambda z: F.struct(
         z["s"]["Rank"].cast("int").alias("Rank"), F.lit("Anesthetist").alias("TypeProvider"),
         F.concat(z["s"]["last"], F.lit(", "), z["s"]["first"]).alias("RawNameProvider"),
@@ -229,17 +234,19 @@ ENCOUNTER_COLUMNS = ["CSN", "Client", "SourceFile", "CSR", "MRN", "Facility", "R
 
 def report_encounters(report_texts: DataFrame) -> DataFrame:
     b = report_base(report_texts)
+    staged = b.select("*", carried_events(b).alias("_ev"), procedure_items(F.col("lines")).alias("_proc"),
+                      F.filter(F.col("lines"), lambda l: l.contains("post-op pain")).alias("_pain"))
     lines = F.col("lines")
     loc = _label(lines, "Location:")
     name = line_after(lines, is_line("Patient Name"))
     w = words(rest_after_comma(name))
-    ev = carried_events(b)
-    pain_lines = F.filter(lines, lambda l: l.contains("post-op pain"))
-    return b.select(
+    ev = F.col("_ev")
+    pain_lines = F.col("_pain")
+    return staged.select(
         "CSN", "Client", "SourceFile", "CSR",
-        _label(lines, "MRN:").alias("_mrn_line"),
+        empty_to_null(F.regexp_extract(_label(lines, "MRN:"), r"^(\S*)", 1)).alias("MRN"),
         F.trim(F.substring_index(loc, "/", -1)).alias("Facility"),
-        empty_to_null(F.trim(F.when(loc.contains("/"), F.expr("substring_index(trim(regexp_extract(raw, 'Location:[ \\t]*(.*)', 1)), '/', 1)")))).alias("Room"),
+        F.when(loc.contains("/"), empty_to_null(F.trim(F.substring_index(loc, "/", 1)))).alias("Room"),
         empty_to_null(last_name(name)).alias("LName"),
         F.get(w, 0).alias("FName"),
         empty_to_null(F.array_join(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), " ")).alias("MName"),
@@ -248,16 +255,16 @@ def report_encounters(report_texts: DataFrame) -> DataFrame:
         empty_to_null(F.trim(F.regexp_extract(F.col("raw"), r"Patient Class:[ \t]*(.*?)[ \t]*Unit", 1))).alias("PatientClass"),
         _label(lines, "ASA status:").alias("ASAScore"),
         _dos(lines).alias("DOS"),
-        F.get(procedure_items(lines), 0)["Description"].alias("PrimaryProcedure"),
+        F.get(F.col("_proc"), 0)["Description"].alias("PrimaryProcedure"),
         empty_to_null(F.trim(line_after(lines, is_line("Final Anesthesia Type")))).alias("AnesthesiaType"),
         _last_event(ev, ["Anesthesia Start"]).alias("AnesthesiaStart"),
         _last_event(ev, ["Induction"]).alias("InductionDT"),
         _last_event(ev, ["Epidural to C-Section"]).alias("EpiduralToCSectionDT"),
-        _last_event(ev, ["Anesthesia Stop", "Transfer of Care & Report Given", "Stop Data Collection"]).alias("AnesthesiaStop"),
+        _last_event(ev, STOP_LABELS).alias("AnesthesiaStop"),
         F.when(F.size(pain_lines) > 0, 1).otherwise(0).alias("PainBlock"),
         F.when(F.exists(pain_lines, lambda l: l.contains("surgeon's request")), 1).otherwise(0).alias("SurgeonRequestedBlock"),
         F.when(F.col("raw").contains("Emergent"), 1).otherwise(0).alias("Emergency"),
-    ).withColumn("MRN", empty_to_null(F.regexp_extract("_mrn_line", r"^(\S*)", 1))).select(*ENCOUNTER_COLUMNS)
+    )
 
 
 def latest_report_encounters(report_texts: DataFrame) -> DataFrame:
