@@ -21,7 +21,6 @@ from casewright.sources.tables import Tables
 from casewright.sources.xml_cases import good_cases, parse_cases
 
 
-
 class _CaseInfo:
     """Lazy reference to fields of the parsed case-info struct column `c`."""
 
@@ -363,8 +362,12 @@ def run_xml_rounding_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return xml_rounding_visits(_x(spark, tables_dir))
 
 
+ROUNDING_STATE_COLUMNS = ["CSN", "SectionSysLabel", "EncounterDOS", "MRN", "LName", "FName", "LNameProvider",
+                          "FNameProvider", "NPI", "Filename"]
+
+
 def run_upsert_rounding_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert_rounding_visits(_x(spark, tables_dir)).select(*ROUNDING_COLUMNS)
+    return upsert_rounding_visits(_x(spark, tables_dir)).select(*ROUNDING_STATE_COLUMNS)
 
 
 def run_followup_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
