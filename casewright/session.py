@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,13 +33,17 @@ def build_session(app_name: str = "casewright", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (spark.checkpoint.dir).
 
-    The folder must be set by the deployment; jobs never fall back to a
-    machine-local temporary folder.
+    On a cluster the folder must be set by the deployment and jobs never
+    fall back to a machine-local folder.  Only a single-machine session
+    (master `local`), where every task shares one disk, gets a fresh
+    temporary folder when none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = root.get() if root.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="casewright-checkpoints-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(root)
