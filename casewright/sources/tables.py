@@ -31,3 +31,17 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for `path`.
+
+    The file source watches folders.  A table stored as a single Parquet
+    file is watched through a glob that matches only that file.
+    """
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        p = path.rstrip("/")
+        return f"{p[:-1]}[{p[-1]}]"
+    return path
