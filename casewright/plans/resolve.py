@@ -173,6 +173,58 @@ def resolve_crosswalk(crosswalk: DataFrame, provider_roster: DataFrame, faciliti
     return cw.unionByName(seeds)
 
 
+def fill_provider_names_by_npi(providers: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Provider rows with no last name take the crosswalk's smallest (last, first) name of their client and NPI."""
+    cw = (crosswalk.where(F.col("npi").isNotNull() & F.col("last_name").isNotNull())
+          .groupBy(F.col("client").alias("_c"), F.col("npi").alias("_n"))
+          .agg(F.min(F.struct("last_name", "first_name")).alias("_x")))
+    need = F.col("LNameProvider").isNull() & F.col("NPIProvider").isNotNull()
+    j = providers.join(cw, need & (F.col("Client") == F.col("_c")) & (F.col("NPIProvider") == F.col("_n")), "left")
+    hit = F.col("_x").isNotNull()
+    return j.select(*[F.when(hit, F.col("_x.last_name")).otherwise(F.col(c)).alias(c) if c == "LNameProvider" else
+                      F.when(hit, F.col("_x.first_name")).otherwise(F.col(c)).alias(c) if c == "FNameProvider" else
+                      F.col(c) for c in providers.columns])
+
+
+RESOLVED_PROVIDER_COLUMNS = ["Feed", "Client", "CSN", "SourceFile", "Rank", "TypeProvider", "RawNameProvider",
+                             "LNameProvider", "FNameProvider", "NPIProvider"]
+
+
+def feed_provider_rows(wide_rows: DataFrame, xml_cases: DataFrame, report_texts: DataFrame) -> DataFrame:
+    """Provider rows of all three feeds in one shape."""
+    from casewright.plans import report_feed, wide_feed, xml_feed
+
+    def shape(df, feed):
+        if "Client" not in df.columns:
+            df = df.withColumn("Client", path_segment(F.col("SourceFile"), 2))
+        if "NPIProvider" not in df.columns:
+            df = df.withColumn("NPIProvider", F.lit(None).cast("string"))
+        return df.select(F.lit(feed).alias("Feed"), *RESOLVED_PROVIDER_COLUMNS[1:])
+
+    return (shape(wide_feed.wide_providers(wide_rows), "wide")
+            .unionByName(shape(xml_feed.xml_providers(xml_cases), "xml"))
+            .unionByName(shape(report_feed.report_providers(report_texts), "report")))
+
+
+def provider_name_resolution(tables: Tables, work_dir: str) -> DataFrame:
+    """The whole chain: collect raw names of every feed, resolve the crosswalk, then fix the provider rows.
+
+    The resolved crosswalk is written once and read back, so the provider
+    rows are enriched from a stored table rather than from the whole chain's plan.
+    """
+    from casewright.operators.versioned import publish
+    providers = feed_provider_rows(tables.wide_rows, tables.xml_cases, tables.report_texts)
+    raw = feed_raw_names(providers)
+    cw = resolve_crosswalk(tables.name_crosswalk, tables.provider_roster, tables.facilities, raw)
+    stored = publish(cw, f"{work_dir}/name_crosswalk", 1)
+    return fill_provider_names_by_npi(enrich_by_raw_name(providers, stored), stored).select(*RESOLVED_PROVIDER_COLUMNS)
+
+
+def run_provider_name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from casewright.session import new_work_dir
+    return provider_name_resolution(Tables(spark, tables_dir), new_work_dir(spark, "provider_name_resolution"))
+
+
 def run_provider_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return provider_directory(t.provider_roster, t.facilities)
