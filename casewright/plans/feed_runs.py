@@ -133,15 +133,31 @@ def _next_version(spark: SparkSession, state_dir: str) -> int:
     return 1 if v is None else v + 1
 
 
-def _feed_run(spark: SparkSession, feed: str, files: DataFrame, extract: Callable[[DataFrame], dict],
-              rejects: DataFrame, crosswalk: DataFrame, work_dir: str, as_of, row_cols=None) -> DataFrame:
-    state_dir = f"{work_dir}/tables"
-    version = _next_version(spark, state_dir)
-    stored = load_tables(extract(files), files, rejects, crosswalk, state_dir, version, row_cols)
+def file_status(spark: SparkSession, files: DataFrame, rejects: DataFrame, run_dir: str) -> DataFrame:
+    """The run's files with their reject reason (null when good), written once and read back.
+
+    Every table of the run joins to this small stored table instead of
+    re-running the validation that produced it.
+    """
+    reasons = rejects.groupBy("SourceFile").agg(F.min("reason").alias("reason"))
+    files.join(reasons, "SourceFile", "left").write.mode("overwrite").parquet(f"{run_dir}/files")
+    return spark.read.parquet(f"{run_dir}/files")
+
+
+def _feed_run(spark: SparkSession, feed: str, status: DataFrame, tables: dict[str, DataFrame],
+              crosswalk: DataFrame, work_dir: str, version: int, as_of, row_cols=None) -> DataFrame:
+    files = status.select("SourceFile", "modified")
+    rejects = status.where(F.col("reason").isNotNull()).select("SourceFile", "reason")
+    stored = load_tables(tables, files, rejects, crosswalk, f"{work_dir}/tables", version, row_cols)
     quarantine, ledger = record_run(spark, files, rejects, work_dir, feed, version, as_of)
     return run_summary(spark, feed, files, stored, quarantine, ledger)
 
 
+def _start(spark: SparkSession, work_dir: str) -> tuple[int, str]:
+    version = _next_version(spark, f"{work_dir}/tables")
+    return version, f"{work_dir}/runs/run={version}"
+
+
 # ---------------------------------------------------------------- the three feeds
 
 def standard_facility(encounters: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -162,18 +178,14 @@ def wide_feed_ingest(spark: SparkSession, wide_rows: DataFrame, ledger: DataFram
     files = new_files(wide_rows.groupBy(F.col("source_file").alias("SourceFile"))
                       .agg(F.max("file_modified").alias("modified")), ledger_with_runs(spark, ledger, work_dir))
     rows = wide_rows.join(files.select(F.col("SourceFile").alias("source_file")), "source_file", "left_semi")
-    enc, bad = wide_feed.wide_encounters(rows)
-    rejects = bad.select(F.col("source_file").alias("SourceFile"), "reason")
-
-    def extract(_files):
-        e = standard_facility(wide_feed.wide_encounter_rows(rows).where("_state_ok"), facilities)
-        e = e.select(*wide_feed.ENCOUNTER_COLUMNS, "_row")
-        kids = wide_feed.child_rows(rows)
-        return {"encounter": e,
-                **{k: df.drop("file_modified") for k, df in kids.items()}}
-
+    version, run_dir = _start(spark, work_dir)
+    bad = wide_feed.wide_encounters(rows)[1]
+    status = file_status(spark, files, bad.select(F.col("source_file").alias("SourceFile"), "reason"), run_dir)
+    e = standard_facility(wide_feed.wide_encounter_rows(rows).where("_state_ok"), facilities)
+    tables = {"encounter": e.select(*wide_feed.ENCOUNTER_COLUMNS, "_row"),
+              **{k: df.drop("file_modified") for k, df in wide_feed.child_rows(rows).items()}}
     row_cols = {"encounter": "_row", "insurance": "row_in_file", "provider": "row_in_file", "codes": "row_in_file"}
-    return _feed_run(spark, "wide", files, extract, rejects, crosswalk, work_dir, as_of, row_cols)
+    return _feed_run(spark, "wide", status, tables, crosswalk, work_dir, version, as_of, row_cols)
 
 
 def xml_feed_ingest(spark: SparkSession, xml_cases: DataFrame, ledger: DataFrame, crosswalk: DataFrame,
@@ -182,16 +194,19 @@ def xml_feed_ingest(spark: SparkSession, xml_cases: DataFrame, ledger: DataFrame
     files = new_files(xml_cases.select(F.col("file_path").alias("SourceFile"), "modified"),
                       ledger_with_runs(spark, ledger, work_dir))
     docs = xml_cases.join(files.select(F.col("SourceFile").alias("file_path")), "file_path", "left_semi")
-    rejects = parse_cases(docs).where("not ok").select("SourceFile", "reason")
-
-    def extract(_files):
-        codes = (xml_feed.xml_procedure_codes(docs)
-                 .unionByName(xml_feed.xml_diagnoses(docs), allowMissingColumns=True)
-                 .unionByName(xml_feed.xml_history(docs), allowMissingColumns=True)
-                 .unionByName(xml_feed.xml_followup(docs), allowMissingColumns=True))
-        return {"encounter": xml_feed.xml_encounters(docs), "provider": xml_feed.xml_providers(docs), "codes": codes}
-
-    return _feed_run(spark, "xml", files, extract, rejects, crosswalk, work_dir, as_of)
+    version, run_dir = _start(spark, work_dir)
+    # Parse each new document once; every extractor reads the stored structs.
+    parse_cases(docs).withColumn("c", F.col("c").dropFields("attachment")) \
+        .write.mode("overwrite").parquet(f"{run_dir}/parsed")
+    parsed = spark.read.parquet(f"{run_dir}/parsed")
+    status = file_status(spark, files, parsed.where("not ok").select("SourceFile", "reason"), run_dir)
+    codes = (xml_feed.xml_procedure_codes(parsed)
+             .unionByName(xml_feed.xml_diagnoses(parsed), allowMissingColumns=True)
+             .unionByName(xml_feed.xml_history(parsed), allowMissingColumns=True)
+             .unionByName(xml_feed.xml_followup(parsed), allowMissingColumns=True))
+    tables = {"encounter": xml_feed.xml_encounters(parsed), "provider": xml_feed.xml_providers(parsed),
+              "codes": codes}
+    return _feed_run(spark, "xml", status, tables, crosswalk, work_dir, version, as_of)
 
 
 def report_feed_ingest(spark: SparkSession, report_texts: DataFrame, ledger: DataFrame, crosswalk: DataFrame,
@@ -200,21 +215,20 @@ def report_feed_ingest(spark: SparkSession, report_texts: DataFrame, ledger: Dat
     files = new_files(report_texts.select(F.col("file_path").alias("SourceFile"), "modified"),
                       ledger_with_runs(spark, ledger, work_dir))
     texts = report_texts.join(files.select(F.col("SourceFile").alias("file_path")), "file_path", "left_semi")
+    version, run_dir = _start(spark, work_dir)
     enc = report_feed.report_encounters(texts)
     reason = (F.when(F.col("CSN") == F.concat(F.col("Client"), F.lit("REPORT")), "no contact serial number")
               .when(F.col("DOS").isNull(), "no encounter date")
               .when(F.col("MRN").isNull(), "no MRN"))
-    rejects = enc.select("SourceFile", reason.alias("reason")).where("reason is not null")
-
-    def extract(_files):
-        codes = (report_feed.report_procedures(texts)
-                 .unionByName(report_feed.report_diagnoses(texts), allowMissingColumns=True)
-                 .unionByName(report_feed.report_history(texts), allowMissingColumns=True))
-        return {"encounter": enc, "guarantor": report_feed.report_guarantors(texts),
-                "insurance": report_feed.report_insurance(texts),
-                "provider": report_feed.report_providers(texts).select(*report_feed.PROVIDER_COLUMNS), "codes": codes}
-
-    return _feed_run(spark, "report", files, extract, rejects, crosswalk, work_dir, as_of)
+    status = file_status(spark, files, enc.select("SourceFile", reason.alias("reason")).where("reason is not null"),
+                         run_dir)
+    codes = (report_feed.report_procedures(texts)
+             .unionByName(report_feed.report_diagnoses(texts), allowMissingColumns=True)
+             .unionByName(report_feed.report_history(texts), allowMissingColumns=True))
+    tables = {"encounter": enc, "guarantor": report_feed.report_guarantors(texts),
+              "insurance": report_feed.report_insurance(texts),
+              "provider": report_feed.report_providers(texts).select(*report_feed.PROVIDER_COLUMNS), "codes": codes}
+    return _feed_run(spark, "report", status, tables, crosswalk, work_dir, version, as_of)
 
 
 def _work(spark: SparkSession, job: str) -> str:

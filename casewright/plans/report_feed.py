@@ -234,12 +234,15 @@ ENCOUNTER_COLUMNS = ["CSN", "Client", "SourceFile", "CSR", "MRN", "Facility", "R
 
 def report_encounters(report_texts: DataFrame) -> DataFrame:
     b = report_base(report_texts)
-    staged = b.select("*", carried_events(b).alias("_ev"), procedure_items(F.col("lines")).alias("_proc"),
-                      F.filter(F.col("lines"), lambda l: l.contains("post-op pain")).alias("_pain"))
     lines = F.col("lines")
-    loc = _label(lines, "Location:")
-    name = line_after(lines, is_line("Patient Name"))
-    w = words(rest_after_comma(name))
+    # Values read more than once are computed in their own step, so each
+    # report's lines are scanned once per field rather than once per use.
+    staged = b.select("*", carried_events(b).alias("_ev"), procedure_items(lines).alias("_proc"),
+                      F.filter(lines, lambda l: l.contains("post-op pain")).alias("_pain"),
+                      _label(lines, "Location:").alias("_loc"),
+                      line_after(lines, is_line("Patient Name")).alias("_name"))
+    staged = staged.select("*", words(rest_after_comma(F.col("_name"))).alias("_w"))
+    loc, name, w = F.col("_loc"), F.col("_name"), F.col("_w")
     ev = F.col("_ev")
     pain_lines = F.col("_pain")
     return staged.select(

@@ -36,10 +36,16 @@ def report_base(report_texts: DataFrame) -> DataFrame:
 
 
 def first_index(lines: Column, pred, after: Column | None = None) -> Column:
-    """1-based index of the first line satisfying `pred` (after position `after`), or null."""
+    """1-based index of the first line satisfying `pred` (after position `after`), or null.
+
+    With `after`, only the lines behind it are searched, and `after` stays
+    outside the per-line function, so it is evaluated once per report rather
+    than once per line.
+    """
     if after is None:
         return F.array_min(F.transform(lines, lambda l, i: F.when(pred(l), i + 1)))
-    return F.array_min(F.transform(lines, lambda l, i: F.when((i + 1 > after) & pred(l), i + 1)))
+    rest = F.slice(lines, after + 1, F.greatest(F.size(lines) - after, F.lit(1)))
+    return after + F.array_min(F.transform(rest, lambda l, i: F.when(pred(l), i + 1)))
 
 
 def is_line(text: str):

@@ -53,8 +53,11 @@ def parse_cases(xml_cases: DataFrame) -> DataFrame:
     """SourceFile, modified, Client, CSN, `c` (the case-info struct), ok and reason per file.
 
     A file is rejected as `malformed` when it does not parse, and as
-    `no case id` when the case has no case-id.
+    `no case id` when the case has no case-id.  Input that is already parsed
+    (it has the `c` and `ok` columns) is returned as it is.
     """
+    if "c" in xml_cases.columns and "ok" in xml_cases.columns:
+        return xml_cases
     body = F.regexp_replace(F.col("xml"), r"^\s*<\?xml[^>]*\?>", "")
     parsed = F.from_xml(body, DOCUMENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     p = xml_cases.select(F.col("file_path").alias("SourceFile"), "modified", parsed.alias("_p"))
