@@ -209,11 +209,13 @@ def feed_provider_rows(wide_rows: DataFrame, xml_cases: DataFrame, report_texts:
 def provider_name_resolution(tables: Tables, work_dir: str) -> DataFrame:
     """The whole chain: collect raw names of every feed, resolve the crosswalk, then fix the provider rows.
 
-    The resolved crosswalk is written once and read back, so the provider
-    rows are enriched from a stored table rather than from the whole chain's plan.
+    The feeds' provider rows and the resolved crosswalk are each written once
+    and read back, so the documents are parsed once and the provider rows are
+    enriched from a stored table rather than from the whole chain's plan.
     """
     from casewright.operators.versioned import publish
-    providers = feed_provider_rows(tables.wide_rows, tables.xml_cases, tables.report_texts)
+    providers = publish(feed_provider_rows(tables.wide_rows, tables.xml_cases, tables.report_texts),
+                        f"{work_dir}/feed_providers", 1)
     raw = feed_raw_names(providers)
     cw = resolve_crosswalk(tables.name_crosswalk, tables.provider_roster, tables.facilities, raw)
     stored = publish(cw, f"{work_dir}/name_crosswalk", 1)
