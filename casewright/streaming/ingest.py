@@ -223,3 +223,34 @@ def run_incremental_encounter_upsert(spark: SparkSession, tables_dir: str) -> Da
     from casewright.session import new_work_dir
     return stream_encounters(spark, f"{tables_dir.rstrip('/')}/wide_rows.parquet",
                              new_work_dir(spark, "incremental_encounter_upsert"))
+
+
+# Reference SQL (DuckDB) for the final results of both streams.
+INCREMENTAL_FILE_INGEST_SQL = """
+WITH f AS (SELECT file_path, regexp_extract(file_path, '[^/]*$') AS basename, feed, modified FROM landing_files)
+SELECT file_path, basename, feed, modified FROM f
+WHERE NOT (lower(basename) LIKE '%.log' OR lower(basename) LIKE '%.tmp' OR lower(basename) LIKE '%thumbs.db'
+           OR starts_with(lower(basename), '~$'))
+  AND modified < TIMESTAMP '2025-07-01 00:00:00'
+  AND lower(basename) NOT IN (SELECT lower(filename) FROM file_ledger WHERE stage = 'download')
+"""
+
+INCREMENTAL_ENCOUNTER_UPSERT_SQL = """
+WITH r AS (
+  SELECT split_part(source_file, '/', 3) || upper(split_part(source_file, '/', 4)) || ANES_ENC_CSN_ID AS CSN,
+         split_part(source_file, '/', 3) AS Client,
+         CASE WHEN PAT_MRN_ID IS NULL OR trim(PAT_MRN_ID) IN ('', 'NA', 'N/A', 'NULL') THEN NULL
+              ELSE trim(PAT_MRN_ID) END AS MRN,
+         trim(PAT_LAST_NAME) AS LName, trim(PAT_FIRST_NAME) AS FName,
+         CASE WHEN regexp_matches(AN_DATE, '^\\s*\\d{1,2}/\\d{1,2}/\\d{4}\\s*$')
+              THEN try_strptime(trim(AN_DATE), '%m/%d/%Y')::DATE END AS DOS,
+         trim(LOC_NAME) AS Facility, ANESTHESIA_TYPE AS AnesthesiaType,
+         file_modified, source_file, row_in_file
+  FROM wide_rows),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY CSN ORDER BY file_modified DESC, source_file DESC,
+                                                            row_in_file DESC) AS rn FROM r),
+agg AS (SELECT CSN, min(file_modified) AS CSR, count(DISTINCT source_file)::INT AS Versions FROM r GROUP BY CSN)
+SELECT x.CSN, x.Client, x.MRN, x.LName, x.FName, x.DOS, x.Facility, x.AnesthesiaType, a.CSR,
+       x.source_file AS LastFile, a.Versions
+FROM ranked x JOIN agg a ON x.CSN = a.CSN WHERE x.rn = 1
+"""
