@@ -175,8 +175,10 @@ def merge_encounters(state: DataFrame | None, rows: DataFrame) -> DataFrame:
     """
     allr = rows if state is None else state.unionByName(rows)
     latest = F.max_by(F.struct(*[F.col(c) for c in _LATEST]), F.col("_order"))
-    out = allr.groupBy("CSN").agg(latest.alias("_l"), F.min("CSR").alias("CSR"),
-                                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("_files")))).alias("_files"),
+    # collect_set keeps one entry per distinct file list in each task's partial
+    # aggregate, so a case delivered in many copies stays small before the shuffle.
+    files = F.array_sort(F.array_distinct(F.flatten(F.collect_set("_files"))))
+    out = allr.groupBy("CSN").agg(latest.alias("_l"), F.min("CSR").alias("CSR"), files.alias("_files"),
                                   F.max("_order").alias("_order"))
     return out.select("CSN", *[F.col(f"_l.{c}").alias(c) for c in _LATEST], "CSR", "_files", "_order")
 
