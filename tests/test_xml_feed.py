@@ -165,3 +165,70 @@ def test_scoreboard_counts_strictly_inside_the_window(spark, odd_dir):
     assert None in rows
     assert rows[None] == sum(v for k, v in rows.items() if k is not None)
     assert set(k for k in rows if k is not None) >= {"HALV", "KORM", "DUNE", "ASTR", "MIRL", "ORBA"}
+
+
+def test_history_codes_start_with_a_digit_skip_no_and_rank_consecutively(spark, odd_dir, docs):
+    got = {}
+    for r in X.run_xml_history(spark, odd_dir).collect():
+        got.setdefault(r.SourceFile, []).append((r.Rank, r.Code, r.Value))
+    want = {}
+    for path, _, ci in _good(docs):
+        seen, rows = [], []
+        mh = ci.find("medical-history-items")
+        for a in (mh.findall("associated-code") if mh is not None else []):
+            item = (a.findtext("code"), a.findtext("name"), a.findtext("value"))
+            if not (item[0] or "")[:1].isdigit() or item in seen:
+                continue
+            seen.append(item)
+            if item[2] != "No":
+                rows.append((len(rows) + 1, item[0], None if item[2] is None else item[2].replace("\n", " ")))
+        if rows:
+            want[path] = rows
+    assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def test_followup_joins_four_answers_with_defaults(spark, odd_dir, docs):
+    got = {r.SourceFile: r.Description for r in X.run_xml_followup(spark, odd_dir).collect()}
+    want = {}
+    for path, _, ci in _good(docs):
+        f = ci.find("followup")
+        if f is None or f.get("sys-label") != X.FOLLOWUP_LABEL:
+            continue
+        answers = {}
+        for it in f.findall("item"):
+            answers.setdefault(it.get("sys-label"), it.findtext("value"))
+        want[path] = "|".join(f"{label}:{answers.get(label) or default}" for label, default in X.FOLLOWUP_QUESTIONS)
+    assert got == want
+
+
+def test_providers_cover_assignments_first_surgeon_and_responsible(spark, odd_dir, docs):
+    got = {}
+    for r in X.run_xml_providers(spark, odd_dir).collect():
+        got.setdefault(r.SourceFile, []).append((r.TypeProvider, r.Rank, r.RawNameProvider))
+    want = {}
+    for path, _, ci in _good(docs):
+        rows = []
+        for i, a in enumerate(ci.findall("assignments/assignment"), 1):
+            u = a.find("assignee/user")
+            rows.append(("Anesthetist", i, f"{u.findtext('last-name')}, {u.findtext('first-name')}"))
+        s = ci.find("surgeons/surgeon")
+        if s is not None:
+            rows.append(("Surgeon", 1, f"{s.findtext('last-name')}, {s.findtext('first-name')}"))
+        u = ci.find("provider/user")
+        if u is not None:
+            rows.append(("Responsible Provider", 1, f"{u.findtext('last-name')}, {u.findtext('first-name')}"))
+        if rows:
+            want[path] = rows
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+
+
+def test_cpt_rows_follow_document_order(spark, odd_dir, docs):
+    got = {}
+    for r in X.run_xml_procedure_codes(spark, odd_dir).where("Type = 'CPT'").collect():
+        got.setdefault(r.SourceFile, []).append((r.Rank, r.Code))
+    want = {}
+    for path, _, ci in _good(docs):
+        rows = [(i, c.get("code")) for i, c in enumerate(ci.iter("cpt"), 1)]
+        if rows:
+            want[path] = rows
+    assert {k: sorted(v) for k, v in got.items()} == want
