@@ -232,3 +232,19 @@ def test_cpt_rows_follow_document_order(spark, odd_dir, docs):
         if rows:
             want[path] = rows
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def test_scoreboard_matches_a_python_tally(spark, odd_dir):
+    import datetime as dt
+
+    visits = X.run_upsert_rounding_visits(spark, odd_dir).collect()
+    clients = {r["org_alias"] for r in pq.read_table(os.path.join(odd_dir, "facilities.parquet")).to_pylist()}
+    lo, hi = dt.datetime(2019, 1, 1), dt.datetime(2025, 7, 1)
+    want = {c: 0 for c in clients}
+    for v in visits:
+        if v.EncounterDOS is not None and lo < v.EncounterDOS < hi:
+            c = v.Filename.split("/")[2]
+            want[c] = want.get(c, 0) + 1
+    want[None] = sum(want.values())
+    got = {r.client: r.visits for r in X.run_followup_scoreboard(spark, odd_dir).collect()}
+    assert got == want
