@@ -16,11 +16,12 @@ Landing-file discovery (`discover_files`)
     offered files is appended in the same partition scheme.
 
 Live encounter table (`stream_encounters`)
-    Each micro-batch of wide-feed rows is merged into the stored encounter
-    table (one row per case); see `encounter_state` for the rule.  States are
-    versioned folders, so a retried batch recomputes its version from the
-    previous one.  No watermark is used: a corrected copy of a case may
-    arrive at any time and must still win.
+    Wide-feed rows are merged per case by a streaming aggregation in update
+    mode (see `encounter_state` for the rule): the state store holds one row
+    per case, each micro-batch touches only the cases it carries, and the
+    updated rows are appended to a change table, one partition per batch.
+    No watermark is used: a corrected copy of a case may arrive at any time
+    and must still win.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ from pyspark.sql import functions as F
 from casewright import DEFAULT_AS_OF
 from casewright.functions.common import as_of_date, basename, blank_to_null, path_segment
 from casewright.functions.dates import parse_mdy
-from casewright.operators.versioned import publish, read_current
 from casewright.plans.files import never_data
 from casewright.sources.tables import read_table, stream_source_path
 
@@ -195,23 +195,47 @@ def encounter_state(wide_rows: DataFrame) -> DataFrame:
 
 def stream_encounters(spark: SparkSession, wide_path: str, work_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge every wide-row file not yet seen by the checkpoint into the stored encounter table."""
+    """Merge every wide-row file not yet seen by the checkpoint into the stored encounter table.
+
+    The merge is a streaming aggregation on CSN in update mode: Spark keeps
+    one state row per case in its state store and each micro-batch touches
+    only the cases it carries.  The updated case rows of each batch are
+    written to their own partition of the change table; the current table is
+    the latest change of each case.
+    """
     work = work_dir.rstrip("/")
-    state_dir = f"{work}/encounters"
+    changes = f"{work}/encounter_changes"
     schema = spark.read.parquet(wide_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = encounter_rows(reader.parquet(stream_source_path(spark, wide_path)))
+    latest = F.max_by(F.struct(*[F.col(c) for c in _LATEST]), F.col("_order"))
+    merged = rows.groupBy("CSN").agg(latest.alias("_l"), F.min("CSR").alias("CSR"),
+                                     F.collect_set("LastFile").alias("_files"), F.max("_order").alias("_order"))
+    merged = merged.select("CSN", *[F.col(f"_l.{c}").alias(c) for c in _LATEST], "CSR",
+                           F.array_sort("_files").alias("_files"), "_order")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = read_current(spark, state_dir, before=batch_id + 1)
-        publish(merge_encounters(prev, encounter_rows(batch)), state_dir, batch_id + 1)
+    def on_batch(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
-    q = (reader.parquet(stream_source_path(spark, wide_path)).writeStream.foreachBatch(on_batch)
+    q = (merged.writeStream.outputMode("update").foreachBatch(on_batch)
          .option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    cur = read_current(spark, state_dir)
-    return encounter_view(cur) if cur is not None else encounter_state(spark.createDataFrame([], schema))
+    return current_encounters(spark, changes, schema)
+
+
+def current_encounters(spark: SparkSession, changes_dir: str, schema=None) -> DataFrame:
+    """The latest change of each case: the stored encounter table."""
+    try:
+        ch = spark.read.parquet(changes_dir)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return encounter_state(spark.createDataFrame([], schema))
+        raise
+    cols = [c for c in ch.columns if c not in ("CSN", "batch")]
+    cur = ch.groupBy("CSN").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("_c"))
+    return encounter_view(cur.select("CSN", *[F.col(f"_c.{c}").alias(c) for c in cols]))
 
 
 def run_incremental_file_ingest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
