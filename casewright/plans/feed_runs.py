@@ -30,6 +30,7 @@ from casewright.operators.merge import merge_latest, with_order
 from casewright.operators.versioned import current_version, publish, read_current
 from casewright.plans import report_feed, wide_feed, xml_feed
 from casewright.plans.resolve import enrich_by_raw_name
+from casewright.sources.report_text import report_base
 from casewright.sources.tables import Tables
 from casewright.sources.xml_cases import parse_cases
 
@@ -216,6 +217,9 @@ def report_feed_ingest(spark: SparkSession, report_texts: DataFrame, ledger: Dat
                       ledger_with_runs(spark, ledger, work_dir))
     texts = report_texts.join(files.select(F.col("SourceFile").alias("file_path")), "file_path", "left_semi")
     version, run_dir = _start(spark, work_dir)
+    # Clean and split each new report once; every extractor reads the stored lines.
+    report_base(texts).write.mode("overwrite").parquet(f"{run_dir}/reports")
+    texts = spark.read.parquet(f"{run_dir}/reports")
     enc = report_feed.report_encounters(texts)
     reason = (F.when(F.col("CSN") == F.concat(F.col("Client"), F.lit("REPORT")), "no contact serial number")
               .when(F.col("DOS").isNull(), "no encounter date")

@@ -26,7 +26,12 @@ def report_pages(report_texts: DataFrame) -> DataFrame:
 
 
 def report_base(report_texts: DataFrame) -> DataFrame:
-    """Cleaned reports with SourceFile, Client, CSN, CSR and the `lines` array."""
+    """Cleaned reports with SourceFile, Client, CSN, CSR and the `lines` array.
+
+    Input that already has the `lines` column (a stored base) is returned as it is.
+    """
+    if "lines" in report_texts.columns:
+        return report_texts
     p = report_pages(report_texts)
     client = path_segment(F.col("file_path"), 2)
     serial = F.regexp_extract(F.col("raw"), r"Contact Serial#:[ \t]*([^\s]*)", 1)
