@@ -71,3 +71,63 @@ def test_encounter_fields_match_a_line_by_line_reading(spark, data_root):
     want = {r["file_path"]: expected(r) for r in pq.read_table(os.path.join(odd, "report_texts.parquet")).to_pylist()}
     got = {x.SourceFile: tuple(x[c] for c in COLS) for x in R.run_report_encounters(spark, odd).collect()}
     assert got == want
+
+
+HEADINGS = ["Other Medical History", "Revision History", "Date Time Event", "Staff", "Final Anesthesia Type",
+            "Procedure [Code]", "Case Summary", "Plan Summary"]
+
+
+def _section(lines, start, ends):
+    idx = [i for i, line in enumerate(lines) if line.strip() == start]
+    if not idx:
+        return []
+    out = []
+    for line in lines[idx[0] + 1:]:
+        if line.strip() in ends:
+            break
+        out.append(line)
+    return out
+
+
+def _lines(r):
+    return [line for line in r["raw"].split("\r\n") if not line.rstrip().endswith("(continued)")]
+
+
+def test_diagnoses_and_procedures_match_a_line_by_line_reading(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    docs = pq.read_table(os.path.join(odd, "report_texts.parquet")).to_pylist()
+    want_dx, want_px = {}, {}
+    for r in docs:
+        lines = _lines(r)
+        if "No diagnosis recorded" not in r["raw"]:
+            seen, rows = set(), []
+            for line in _section(lines, "Diagnosis [Codes]", HEADINGS):
+                m = re.search(r"\[([^\]]*)\]", line)
+                if not m:
+                    continue
+                desc = line.split("[", 1)[0].strip()
+                for code in (c.strip() for c in m.group(1).split(",")):
+                    if code and (code, desc) not in seen:
+                        seen.add((code, desc))
+                        rows.append((len(rows) + 1, code, desc))
+            if rows:
+                want_dx[r["file_path"]] = rows
+        text = " ".join(_section(lines, "Procedure [Code]", ["Diagnosis [Codes]"]))
+        pieces = text.split("]")
+        items = [p + "]" if i < len(pieces) - 1 else p for i, p in enumerate(pieces)]
+        rows = []
+        for item in (t for t in items if t.strip()):
+            code = None
+            if "[" in item:
+                code = re.search(r"\[([^\]]*)\]?", item).group(1).strip() or None
+            desc = re.sub(r"\s+", " ", item.split("[", 1)[0] if "[" in item else item).strip()
+            rows.append((len(rows) + 1, code, desc))
+        if rows:
+            want_px[r["file_path"]] = rows
+    got_dx, got_px = {}, {}
+    for x in R.run_report_diagnoses(spark, odd).collect():
+        got_dx.setdefault(x.SourceFile, []).append((x.Rank, x.Code, x.Description))
+    for x in R.run_report_procedures(spark, odd).collect():
+        got_px.setdefault(x.SourceFile, []).append((x.Rank, x.Code, x.Description))
+    assert {k: sorted(v) for k, v in got_dx.items()} == want_dx
+    assert {k: sorted(v) for k, v in got_px.items()} == want_px
