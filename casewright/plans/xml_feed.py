@@ -302,7 +302,7 @@ def followup_scoreboard(visits: DataFrame, facilities: DataFrame, start="2019-01
 
 def extract_attachments(xml_cases: DataFrame, existing_csns: DataFrame | None = None) -> DataFrame:
     """Decoded attachments, numbered in document order and classed as pdf or image."""
-    b = good_cases(xml_cases)
+    b = good_cases(xml_cases, attachments=True)
     if existing_csns is not None:
         b = b.join(existing_csns.select("CSN").distinct(), "CSN", "left_anti")
     a = b.select("SourceFile", "CSN", F.posexplode(F.flatten(F.transform(

@@ -20,7 +20,8 @@ _CASE_ITEM = ("STRUCT<value: STRING, `associated-code`: ARRAY<" + _CODE + ">, "
               "`associated-value-sets`: STRUCT<`associated-value-set`: ARRAY<STRUCT<`associated-codes`: "
               "STRUCT<`associated-code`: ARRAY<" + _CODE + ">>>>>>")
 
-CASE_INFO_SCHEMA = (
+# The case-info struct's fields, left open so that document_schema can add the attachments.
+_CASE_INFO_OPEN = (
     "STRUCT<"
     "`case-id`: STRING, sex: STRING, `scheduled-at`: STRING, `in-out-status`: STRING, "
     "`scheduled-procedure`: STRING, `scheduled-diagnosis`: STRING, emergency: STRING, "
@@ -42,14 +43,17 @@ CASE_INFO_SCHEMA = (
     "`medical-history-items`: STRUCT<`associated-code`: ARRAY<" + _CODE + ">>, "
     "followup: STRUCT<`_sys-label`: STRING, item: ARRAY<STRUCT<`_sys-label`: STRING, value: STRING>>>, "
     "`postop-rounding-encounter`: ARRAY<STRUCT<`encountered-at`: STRING, updater: STRUCT<user: " + _USER + ">, "
-    "section: ARRAY<STRUCT<`_sys-label`: STRING>>>>, "
-    "attachment: ARRAY<STRUCT<`file-contents`: STRING>>"
-    ">")
+    "section: ARRAY<STRUCT<`_sys-label`: STRING>>>>")
+# Attachments are large base64 texts; only the attachment job asks for them.
+ATTACHMENT_FIELD = "attachment: ARRAY<STRUCT<`file-contents`: STRING>>"
 
-DOCUMENT_SCHEMA = f"case STRUCT<`case-info`: {CASE_INFO_SCHEMA}>, _corrupt_record STRING"
 
+def document_schema(attachments: bool = False) -> str:
+    info = _CASE_INFO_OPEN + (", " + ATTACHMENT_FIELD if attachments else "") + ">"
+    return f"case STRUCT<`case-info`: {info}>, _corrupt_record STRING"
 
-def parse_cases(xml_cases: DataFrame) -> DataFrame:
+
+def parse_cases(xml_cases: DataFrame, attachments: bool = False) -> DataFrame:
     """SourceFile, modified, Client, CSN, `c` (the case-info struct), ok and reason per file.
 
     A file is rejected as `malformed` when it does not parse, and as
@@ -59,7 +63,8 @@ def parse_cases(xml_cases: DataFrame) -> DataFrame:
     if "c" in xml_cases.columns and "ok" in xml_cases.columns:
         return xml_cases
     body = F.regexp_replace(F.col("xml"), r"^\s*<\?xml[^>]*\?>", "")
-    parsed = F.from_xml(body, DOCUMENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = F.from_xml(body, document_schema(attachments),
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     p = xml_cases.select(F.col("file_path").alias("SourceFile"), "modified", parsed.alias("_p"))
     c = F.col("_p.case.`case-info`")
     malformed = F.col("_p._corrupt_record").isNotNull() | c.isNull()
@@ -72,5 +77,5 @@ def parse_cases(xml_cases: DataFrame) -> DataFrame:
         F.when(malformed, "malformed").when(no_id, "no case id").alias("reason"))
 
 
-def good_cases(xml_cases: DataFrame) -> DataFrame:
-    return parse_cases(xml_cases).where("ok")
+def good_cases(xml_cases: DataFrame, attachments: bool = False) -> DataFrame:
+    return parse_cases(xml_cases, attachments).where("ok")
