@@ -131,3 +131,55 @@ def test_diagnoses_and_procedures_match_a_line_by_line_reading(spark, data_root)
         got_px.setdefault(x.SourceFile, []).append((x.Rank, x.Code, x.Description))
     assert {k: sorted(v) for k, v in got_dx.items()} == want_dx
     assert {k: sorted(v) for k, v in got_px.items()} == want_px
+
+
+EVENT = re.compile(r"^\s*(?:(\d{1,2}/\d{1,2}/\d{4})\s+)?(\d{4})\s+(.*?)\s*$")
+LAST_EVENTS = ("Transfer of Care & Report Given", "Baby Delivered")
+
+
+def _events(r):
+    """(Seq, EventTime, Label) of a report's event lines, the last seen date carried forward."""
+    if "No anesthesia events file" in r["raw"]:
+        return []
+    lines = _lines(r)
+    starts = [i for i, line in enumerate(lines) if line.strip() == "Date Time Event"]
+    if not starts:
+        return []
+    body = []
+    for line in lines[starts[0] + 1:]:
+        body.append(line)
+        m = EVENT.match(line)
+        if line.strip() in LAST_EVENTS or (m and m.group(3) in LAST_EVENTS):
+            break
+    out, day = [], None
+    for line in body:
+        m = EVENT.match(line)
+        if not m:
+            continue
+        if m.group(1):
+            day = dt.datetime.strptime(m.group(1), "%m/%d/%Y").date()
+        h, mi = int(m.group(2)[:2]), int(m.group(2)[2:])
+        when = dt.datetime(day.year, day.month, day.day, h, mi) if day and h < 24 and mi < 60 else None
+        out.append((len(out) + 1, when, m.group(3).strip()))
+    return out
+
+
+def test_event_dates_and_history_match_a_line_by_line_reading(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    docs = pq.read_table(os.path.join(odd, "report_texts.parquet")).to_pylist()
+    want_ev = {r["file_path"]: _events(r) for r in docs}
+    want_ev = {k: v for k, v in want_ev.items() if v}
+    got_ev = {}
+    for x in R.run_carry_event_dates(spark, odd).collect():
+        got_ev.setdefault(x.SourceFile, []).append((x.Seq, x.EventTime, x.Label))
+    assert {k: sorted(v) for k, v in got_ev.items()} == want_ev
+    want_hx = {}
+    for r in docs:
+        body = _section(_lines(r), "Other Medical History", [h for h in HEADINGS if h != "Other Medical History"])
+        rows = [(i, line) for i, line in enumerate((x.strip() for x in body if x.strip()), 1)]
+        if rows:
+            want_hx[r["file_path"]] = rows
+    got_hx = {}
+    for x in R.run_report_history(spark, odd).collect():
+        got_hx.setdefault(x.SourceFile, []).append((x.Rank, x.Description))
+    assert {k: sorted(v) for k, v in got_hx.items()} == want_hx
