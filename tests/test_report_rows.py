@@ -183,3 +183,58 @@ def test_event_dates_and_history_match_a_line_by_line_reading(spark, data_root):
     for x in R.run_report_history(spark, odd).collect():
         got_hx.setdefault(x.SourceFile, []).append((x.Rank, x.Description))
     assert {k: sorted(v) for k, v in got_hx.items()} == want_hx
+
+
+STAFF = re.compile(r"^\s*([^,]+),\s*([^,]+),\s*(.+?)\s+(\d{4})(?:\s+(\d{4}))?\s+\S\s*$")
+STOP_LABELS = ("Anesthesia Stop", "Transfer of Care & Report Given", "Stop Data Collection")
+
+
+def _clock(day, hhmm):
+    h, m = int(hhmm[:2]), int(hhmm[2:])
+    return dt.datetime(day.year, day.month, day.day, h, m) if h < 24 and m < 60 else None
+
+
+def _shifts(r):
+    """(Rank, StartTime, StopTime) rolled from the service day as the shift rule says."""
+    if "No responsible staff documented" in r["raw"]:
+        return []
+    lines = _lines(r)
+    starts = [i for i, line in enumerate(lines) if line.strip() == "Staff"]
+    dos = mdy(label(lines, "Encounter Date:"))
+    if not starts or dos is None:
+        return []
+    stops = [t for _, t, lab in _events(r) if lab in STOP_LABELS and t is not None]
+    case_stop = stops[-1] if stops else None
+    anchor = dt.datetime(dos.year, dos.month, dos.day)
+    out = []
+    for line in lines[starts[0] + 3:]:
+        m = STAFF.match(line)
+        if not m:
+            break
+        day = anchor.date()
+        start = _clock(day, m.group(4))
+        stop = _clock(day, m.group(5)) if m.group(5) else None
+        one = dt.timedelta(days=1)
+        if stop is not None and start is not None and stop < start:
+            stop += one
+        if start is not None and start < anchor:
+            start += one
+            stop = stop + one if stop is not None else None
+        if m.group(5) is None:
+            stop, nxt = case_stop, start
+        else:
+            nxt = stop
+        out.append((len(out) + 1, start, stop))
+        anchor = nxt if nxt is not None else anchor
+    return out
+
+
+def test_shift_times_match_the_rolling_rule(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    docs = pq.read_table(os.path.join(odd, "report_texts.parquet")).to_pylist()
+    want = {r["file_path"]: _shifts(r) for r in docs}
+    want = {k: v for k, v in want.items() if v}
+    got = {}
+    for x in R.run_roll_shift_times(spark, odd).collect():
+        got.setdefault(x.SourceFile, []).append((x.Rank, x.StartTime, x.StopTime))
+    assert {k: sorted(v) for k, v in got.items()} == want
