@@ -238,3 +238,37 @@ def test_shift_times_match_the_rolling_rule(spark, data_root):
     for x in R.run_roll_shift_times(spark, odd).collect():
         got.setdefault(x.SourceFile, []).append((x.Rank, x.StartTime, x.StopTime))
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def test_providers_match_a_line_by_line_reading(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    docs = pq.read_table(os.path.join(odd, "report_texts.parquet")).to_pylist()
+    want = {}
+    for r in docs:
+        lines = _lines(r)
+        rows = []
+        shifts = {rank: (start, stop) for rank, start, stop in _shifts(r)}
+        starts = [i for i, line in enumerate(lines) if line.strip() == "Staff"]
+        if starts and "No responsible staff documented" not in r["raw"]:
+            for rank, line in enumerate(lines[starts[0] + 3:], 1):
+                m = STAFF.match(line)
+                if not m:
+                    break
+                last, first = m.group(1).strip(), m.group(2).strip()
+                start, stop = shifts.get(rank, (None, None))
+                rows.append(("Anesthetist", rank, f"{last}, {first}", last, first, m.group(3).strip(), start, stop))
+        for kind, lab in (("Surgeon", "Surgeon:"), ("Responsible Provider", "Responsible Provider:")):
+            text = label(lines, lab)
+            if text is not None:
+                parts = text.split(",")
+                last = parts[0].strip()
+                first = parts[1].strip() if len(parts) > 1 and parts[1].strip() else None
+                raw = f"{last}, {first}" if first else last
+                rows.append((kind, 1, raw, last, first, None, None, None))
+        if rows:
+            want[r["file_path"]] = sorted(rows, key=str)
+    got = {}
+    for x in R.run_report_providers(spark, odd).collect():
+        got.setdefault(x.SourceFile, []).append((x.TypeProvider, x.Rank, x.RawNameProvider, x.LNameProvider,
+                                                 x.FNameProvider, x.Role, x.StartTime, x.StopTime))
+    assert {k: sorted(v, key=str) for k, v in got.items()} == want
