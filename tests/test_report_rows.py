@@ -272,3 +272,37 @@ def test_providers_match_a_line_by_line_reading(spark, data_root):
         got.setdefault(x.SourceFile, []).append((x.TypeProvider, x.Rank, x.RawNameProvider, x.LNameProvider,
                                                  x.FNameProvider, x.Role, x.StartTime, x.StopTime))
     assert {k: sorted(v, key=str) for k, v in got.items()} == want
+
+
+def test_addresses_and_phones_match_a_line_by_line_reading(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    docs = pq.read_table(os.path.join(odd, "report_texts.parquet")).to_pylist()
+    want_addr, want_ph = {}, {}
+    for r in docs:
+        lines = _lines(r)
+        block = _section(lines, "Address", ["Phone"])
+        street = block[0].strip() or None if block else None
+        text = ""
+        for line in block[1:]:
+            line = line.strip()
+            text = text + line if text.endswith("-") else (text + " " + line if text else line)
+        tokens = text.split()
+        zip_ = tokens[-1] if tokens and re.fullmatch(r"\d{5}(-\d{4})?", tokens[-1]) else None
+        rest = tokens[:-1] if zip_ else tokens
+        state = rest[-1] if zip_ and rest else None
+        city = " ".join(rest[:-1] if state else rest).strip() or None
+        want_addr[r["file_path"]] = (street, city, state, zip_)
+        phones = _section(lines, "Phone", ["Case Summary"])
+
+        def pick(tag):
+            for line in phones:
+                if tag in line:
+                    return re.sub(r"[^0-9]", "", line.replace(tag, "")) or None
+            return None
+        want_ph[("report", r["file_path"])] = (pick("(Home)"), pick("(Mobile)"))
+    got_addr = {x.SourceFile: (x.Street, x.City, x.State, x.Zip)
+                for x in R.run_standardize_addresses(spark, odd).collect()}
+    assert got_addr == want_addr
+    got_ph = {(x.Source, x.SourceKey): (x.HomePhone, x.MobilePhone)
+              for x in R.run_standardize_phones(spark, odd).collect() if x.Source == "report"}
+    assert got_ph == want_ph
