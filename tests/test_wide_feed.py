@@ -132,3 +132,31 @@ def test_codes_match_a_row_by_row_reading(spark, odd_dir, rows):
                 want[(c, sf, "HX", n, r[f"MEDICAL_HX_DX{n}"].strip(), v(r[f"MEDICAL_HX_DX_NAME{n}"]))] += 1
     got = Counter(tuple(x) for x in W.run_wide_codes(spark, odd_dir).collect())
     assert got == want
+
+
+def _plan_id(client, parts):
+    text = "".join(p or "" for p in parts).upper()
+    product = 1
+    for ch in text:
+        if "A" <= ch <= "Z":
+            product *= ord(ch) - 64
+        elif "0" <= ch <= "9":
+            product *= int(ch) + 1
+    return client + str(product)[:8]
+
+
+def test_plan_ids_match_exact_integer_products(spark, odd_dir, rows):
+    want = Counter()
+    for r in rows:
+        for n in (1, 2, 3):
+            p = f"INS{n}_"
+            if blank(r[p + "CARRIER_NAME"]):
+                continue
+            zip5 = v(r[p + "CARRIER_ZIP_CODE"])
+            parts = [v(r[p + "CARRIER_NAME"]), v(r[p + "BENEFIT_PLAN_NAME"]), v(r[p + "CARRIER_STREET1"]),
+                     v(r[p + "CARRIER_CITY"]), v(r[p + "CARRIER_STATE"]), zip5[:5] if zip5 else None, "WIDE"]
+            want[(csn(r), r["source_file"], n, _plan_id(r["source_file"].split("/")[2], parts))] += 1
+    got = Counter(tuple(x) for x in W.run_assign_plan_ids(spark, odd_dir).collect())
+    assert got == want
+    # The rule's own example: payor A, plan b, address 1, location X, client T.
+    assert _plan_id("T", ["A", "b", "1", "X"]) == "T96"
