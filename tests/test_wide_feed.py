@@ -160,3 +160,21 @@ def test_plan_ids_match_exact_integer_products(spark, odd_dir, rows):
     assert got == want
     # The rule's own example: payor A, plan b, address 1, location X, client T.
     assert _plan_id("T", ["A", "b", "1", "X"]) == "T96"
+
+
+def test_encounter_upsert_equals_applying_rows_in_file_order(spark, odd_dir):
+    from casewright.sources.tables import read_table
+
+    wide = read_table(spark, odd_dir, "wide_rows")
+    src = W.wide_encounter_rows(wide).where("_state_ok").collect()
+    cols = W.UPSERT_ENCOUNTER_COLUMNS
+    state = {}
+    for r in sorted(src, key=lambda x: (x.CSR, x.SourceFile, x._row)):
+        cur = state.get(r.CSN)
+        row = {c: r[c] for c in cols}
+        if cur is not None:
+            row["CSR"] = cur["CSR"]
+        state[r.CSN] = row
+    want = Counter(tuple(v[c] for c in cols) for v in state.values())
+    got = Counter(tuple(x) for x in W.run_upsert_encounters(spark, odd_dir).collect())
+    assert got == want
