@@ -178,3 +178,29 @@ def test_encounter_upsert_equals_applying_rows_in_file_order(spark, odd_dir):
     want = Counter(tuple(v[c] for c in cols) for v in state.values())
     got = Counter(tuple(x) for x in W.run_upsert_encounters(spark, odd_dir).collect())
     assert got == want
+
+
+def _styles(raw):
+    text = raw.strip()
+    if "," not in text:
+        return {s: (text, None, None) for s in "abcd"}
+    last, rest = text.split(",", 1)
+    w = rest.split()
+    first = w[0] if w else None
+    out = {"a": (first, " ".join(w[1:]) or None), "b": (first, w[1] if len(w) > 1 else None),
+           "c": ((" ".join(w[:-1]), w[-1]) if len(w) > 1 else (first, None)),
+           "d": (" ".join(w[:-1] if w and len(w[-1]) == 1 else w) or None, None)}
+    return {s: (last.strip(), f, m) for s, (f, m) in out.items()}
+
+
+def test_name_styles_match_the_split_rules(spark, odd_dir, rows):
+    names = set()
+    for r in rows:
+        for c in ["GUARANTOR_NAME"] + [f"INS{n}_SUBSCRIBER_NAME" for n in (1, 2, 3)]:
+            if not blank(r[c]):
+                names.add(r[c])
+    want = {(raw, s): vals for raw in names for s, vals in _styles(raw).items()}
+    got = {(x.Raw, x.Style): (x.Last, x.First, x.Middle) for x in W.run_standardize_names(spark, odd_dir).collect()}
+    assert got == want
+    assert _styles("Doe, Ann Marie K") == {"a": ("Doe", "Ann", "Marie K"), "b": ("Doe", "Ann", "Marie"),
+                                          "c": ("Doe", "Ann Marie", "K"), "d": ("Doe", "Ann Marie", None)}
