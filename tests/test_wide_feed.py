@@ -204,3 +204,32 @@ def test_name_styles_match_the_split_rules(spark, odd_dir, rows):
     assert got == want
     assert _styles("Doe, Ann Marie K") == {"a": ("Doe", "Ann", "Marie K"), "b": ("Doe", "Ann", "Marie"),
                                           "c": ("Doe", "Ann Marie", "K"), "d": ("Doe", "Ann Marie", None)}
+
+
+def _parse_any(text):
+    t = text.strip()
+    forms = [(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?([+-]\d{2}:?\d{2}|Z)?", lambda s: s[:10], "%Y-%m-%d"),
+             (r"\d{1,2}/\d{1,2}/\d{4}", lambda s: s, "%m/%d/%Y"),
+             (r"\d{8}", lambda s: s, "%Y%m%d"),
+             (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", lambda s: s, "%Y-%m-%d %H:%M:%S")]
+    for pattern, cut, fmt in forms:
+        if re.fullmatch(pattern, t):
+            try:
+                return dt.datetime.strptime(cut(t), fmt).date()
+            except ValueError:
+                continue
+    return None
+
+
+def test_dates_parse_in_the_first_form_that_fits(spark, odd_dir, rows):
+    ev = pq.read_table(os.path.join(odd_dir, "evidence_rows.parquet")).to_pylist()
+    texts = {r[c] for r in ev for c in ("service_date", "dob")} | {r[c] for r in rows for c in ("AN_DATE", "BIRTH_DATE")}
+    want = {}
+    for t in texts:
+        if t is None:
+            continue
+        d = _parse_any(t)
+        want[t] = (d, d.strftime("%Y%m%d") if d else None, d.strftime("%m/%d/%Y") if d else None)
+    got = {x.Raw: (x.Parsed, x.Ymd, x.Mdy) for x in W.run_standardize_dates(spark, odd_dir).collect()
+           if x.Raw is not None}
+    assert got == want
