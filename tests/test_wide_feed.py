@@ -233,3 +233,17 @@ def test_dates_parse_in_the_first_form_that_fits(spark, odd_dir, rows):
     got = {x.Raw: (x.Parsed, x.Ymd, x.Mdy) for x in W.run_standardize_dates(spark, odd_dir).collect()
            if x.Raw is not None}
     assert got == want
+
+
+def test_conformed_text_is_cleaned_and_cut_to_width(spark, odd_dir):
+    widths = {"LName": 50, "FName": 50, "Zip": 10, "State": 2}
+    cols = ["CSN", "SourceFile", "LName", "FName", "Zip", "State", "PrimaryProcedure"]
+
+    def clean(c, x):
+        return None if x is None else x.replace("|", "").replace("^", " ").strip()[:widths.get(c, 255)]
+
+    src = W.run_wide_encounters(spark, odd_dir).select(*cols).collect()
+    want = Counter(tuple(clean(c, r[c]) for c in cols) for r in src)
+    got = Counter(tuple(x) for x in W.run_conform_to_schema(spark, odd_dir).collect())
+    assert got == want
+    assert any(len(r.PrimaryProcedure or "") > 50 for r in src)
