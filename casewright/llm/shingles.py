@@ -18,20 +18,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _GOLDEN
 
 
-def _byte_values() -> np.ndarray:
-    """A random number per byte, 0 for white space; A-Z have those of a-z."""
+def _byte_values(fold_case: bool) -> np.ndarray:
+    """A random number per byte, 0 for white space."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * _GOLDEN)
-    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    if fold_case:
+        values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
     values[[0x20, *range(0x09, 0x0E)]] = 0
     return values
 
 
-_BYTES = _byte_values()
+#: With A-Z taken as a-z, and with every byte for itself.
+FOLDED_BYTES, EXACT_BYTES = _byte_values(True), _byte_values(False)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in the UTF-8 `data` of texts that begin at `starts`, and each word's text."""
-    values = _BYTES[data]
+def word_hashes(data: np.ndarray, starts: np.ndarray, byte_values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The words of the UTF-8 `data` of texts that begin at `starts`: hash, number of the text, first byte."""
+    values = byte_values[data]
     inside = values != 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -39,14 +41,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     first[begins] = inside[begins]
     at = np.flatnonzero(first)
     if not len(at):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), at
     spans = np.diff(np.append(at, len(data)))
     place = np.arange(at[0], len(data)) - np.repeat(at, spans)
     powers = np.full(int(spans.max()), _MIX, np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
     hashes = np.add.reduceat(values[at[0]:] * powers[place], at - at[0])
-    return mix(hashes), np.searchsorted(starts, at, side="right") - 1
+    return mix(hashes), np.searchsorted(starts, at, side="right") - 1, at
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -62,7 +64,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     while done < len(texts):
         end = max(done + 1, int(np.searchsorted(offsets, offsets[done] + BLOCK_BYTES, side="right")) - 1)
         part = offsets[done:end + 1]
-        hashes, owner = word_hashes(data[part[0]:part[-1]], part[:-1] - part[0])
+        hashes, owner, _ = word_hashes(data[part[0]:part[-1]], part[:-1] - part[0], FOLDED_BYTES)
         counts = np.bincount(owner, minlength=end - done)
         n = max(0, len(hashes) - words + 1)
         joined = np.zeros(n, np.uint64)
