@@ -228,19 +228,8 @@ def _in_blocks(shared: DataFrame) -> DataFrame:
                 F.xxhash64("key", F.least("side", "_other"), F.greatest("side", "_other")))).drop("_other"))
 
 
-def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document with the group of documents that links reach from it.
-
-    Reads `doc_id` and `text`.  A document's set holds its distinct shingles
-    of `words` words, A-Z in lower case; a shorter text is one shingle, and
-    one without words has an empty set and no links.  Two documents link when
-    their sets' Jaccard similarity is at least `percent` / 100.
-
-    Returns doc_id, n_shingles and component_id, the smallest doc_id of the
-    group.  Repeated rows each give a row; documents without an id take part
-    but never name a group that has others.
-    """
-    link = Threshold(words, percent)
+def _grouped(docs: DataFrame, link: Threshold) -> DataFrame:
+    """doc_id, text_hash and n_shingles of every row, with a node of its group as `component` (null: empty set)."""
     sketches = stored(_sketches(docs, link), "jaccard")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
     nodes = sketches.where("node is not null").groupBy("node")
@@ -268,13 +257,48 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     links = _verified(untried, sets, link).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     groups = connected_components(links)
 
-    members = sketches.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    return sketches.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")).drop("node")
+
+
+def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document with the group of documents that links reach from it.
+
+    Reads `doc_id` and `text`.  A document's set holds its distinct shingles
+    of `words` words, A-Z in lower case; a shorter text is one shingle, and
+    one without words has an empty set and no links.  Two documents link when
+    their sets' Jaccard similarity is at least `percent` / 100.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id of the
+    group.  Repeated rows each give a row; documents without an id take part
+    but never name a group that has others.
+    """
+    members = _grouped(docs, Threshold(words, percent))
     names = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return members.join(names, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """`docs` with one row of each group of linked documents, the one with the smallest id.
+
+    Of repeated rows one stays.  Texts without words link with nothing and
+    all stay.  Columns keep their names and values.
+    """
+    key = ["_key_id", "_key_text"]
+    keys = {"_key_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)), "_key_text": F.xxhash64("text")}
+    members = stored(_grouped(docs, Threshold(words, percent)), "jaccard")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    stay = members.where("component is not null").groupBy("component").agg(first).select("first.*").select(
+        F.coalesce("doc_id", F.lit(-1 << 63)).alias("_key_id"), F.col("text_hash").alias("_key_text"), F.lit(True).alias("_one"))
+    empty = members.where("component is null").select(
+        F.coalesce("doc_id", F.lit(-1 << 63)).alias("_key_id"), F.col("text_hash").alias("_key_text"),
+        F.lit(False).alias("_one")).distinct()
+    found = docs.withColumns(keys).join(stay.unionByName(empty), key).withColumn(
+        "_row", F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+    return found.where("_row = 1 or not _one").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def run_link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return link_documents(read_table(spark, tables_dir, "documents"), words=4, percent=85)
