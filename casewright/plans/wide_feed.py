@@ -182,7 +182,7 @@ CODE_COLUMNS = ["CSN", "SourceFile", "Type", "Rank", "Code", "Description"]
 
 def _code(kind: str, rank: Column, code: Column, desc: Column) -> Column:
     return F.struct(F.lit(kind).alias("Type"), rank.cast("int").alias("Rank"),
-                    F.trim(code).alias("Code"), blank_to_null(desc, tokens=("",)).alias("Description"))
+                    F.trim(code).alias("Code"), blank_to_null(desc).alias("Description"))
 
 
 def wide_codes(rows: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def wide_codes(rows: DataFrame) -> DataFrame:
     predx = F.transform(pre_items, lambda x, i: _code("PreDX", i + 1, x["c"], F.trim(x["d"])))
     icd_items = F.split(F.coalesce(F.col("LOG_POSTOP_DX_ICD10"), F.lit("")), ",")
     icd = F.when(~is_blank(F.col("LOG_PREOP_DX_ICD10")),
-                 F.filter(F.transform(icd_items, lambda x, i: F.when(F.trim(x) != "", _code(
+                 F.filter(F.transform(icd_items, lambda x, i: F.when(~is_blank(x), _code(
                      "ICD10", i + 1, x, F.trim(F.col("LOG_PREOP_DX"))))), lambda s: s.isNotNull())
                  ).otherwise(F.array().cast("array<struct<Type:string,Rank:int,Code:string,Description:string>>"))
     post = F.filter(F.array(*[F.when(~is_blank(F.col(f"BILLING_POSTOP_DIAG{n}")), _code(
@@ -372,26 +372,28 @@ def upsert_protected(target: DataFrame, encounters: DataFrame, location: str | N
 
     A source row matches on (Client, CSN), else on (Client, MRN, DOS) when
     its MRN is known; with `location`, only source rows whose file path
-    contains it take part.  A target row matched by several source rows
-    takes the one with the lowest CSN.
+contains it take part.  A target row matched by several source rows
+    takes the one with the lowest CSN; the others are cases of their own and
+    are inserted like unmatched ones.
     """
     src = encounters
     if location:
         src = src.where(F.col("SourceFile").contains(location))
     src = src.select(*[F.col(c).alias(f"s_{c}") for c in ["Client", "CSN", "MRN", "DOS", "LName", "FName",
                                                            "Facility"]])
-    t = target.withColumn("_tid", F.xxhash64(*[F.col(c) for c in target.columns]))
-    by_csn = t.join(src, (t["Client"] == src["s_Client"]) & (t["CSN"] == src["s_CSN"]))
-    rest = src.join(by_csn.select("s_Client", "s_CSN").distinct(), ["s_Client", "s_CSN"], "left_anti")
-    by_mrn = t.join(rest.where(F.col("s_MRN").isNotNull()),
-                    (t["Client"] == rest["s_Client"]) & (t["MRN"] == rest["s_MRN"]) & (t["DOS"] == rest["s_DOS"]))
-    hits = by_csn.select("_tid", *src.columns, F.lit(0).alias("_pri")).unionByName(
-        by_mrn.select("_tid", *src.columns, F.lit(1).alias("_pri")))
-    best = hits.groupBy("_tid").agg(F.min_by(F.struct(*src.columns), F.struct("_pri", "s_CSN")).alias("s"))
-    upd = t.join(best, "_tid", "left").select(
-        *[F.when(F.col("s").isNotNull(), F.col(f"s.s_{c}")).otherwise(F.col(c)).alias(c) if c in LEGACY_UPDATED
-          else F.col(c) for c in target.columns])
-    used = hits.select("s_Client", "s_CSN").distinct()
+    known = target.select(F.col("Client").alias("s_Client"), F.col("CSN").alias("s_CSN")).distinct()
+    listed, rest = (src.join(known, ["s_Client", "s_CSN"], how) for how in ("left_semi", "left_anti"))
+    row = F.struct(*src.columns)
+    by_csn = listed.groupBy(F.col("s_Client").alias("Client"), F.col("s_CSN").alias("CSN")).agg(
+        F.min_by(row, row).alias("_csn"))
+    by_mrn = rest.where("s_MRN is not null").groupBy(
+        F.col("s_Client").alias("Client"), F.col("s_MRN").alias("MRN"), F.col("s_DOS").alias("DOS")).agg(
+        F.min_by(row, F.col("s_CSN")).alias("_mrn"))
+    hit = (target.join(by_csn, ["Client", "CSN"], "left").join(by_mrn, ["Client", "MRN", "DOS"], "left")
+           .withColumn("s", F.coalesce("_csn", "_mrn")))
+    upd = hit.select(*[F.when(F.col("s").isNotNull(), F.col(f"s.s_{c}")).otherwise(F.col(c)).alias(c)
+                       if c in LEGACY_UPDATED else F.col(c) for c in target.columns])
+    used = hit.where("s is not null").select("s.s_Client", "s.s_CSN").distinct()
     new = src.join(used, ["s_Client", "s_CSN"], "left_anti")
     none = F.lit(None)
     ins = new.select(F.col("s_CSN").alias("CSN"), F.col("s_Client").alias("Client"), F.col("s_MRN").alias("MRN"),
