@@ -56,8 +56,9 @@ def document_schema(attachments: bool = False) -> str:
 def parse_cases(xml_cases: DataFrame, attachments: bool = False) -> DataFrame:
     """SourceFile, modified, Client, CSN, `c` (the case-info struct), ok and reason per file.
 
-    A file is rejected as `malformed` when it does not parse, and as
-    `no case id` when the case has no case-id.  Input that is already parsed
+    A file is rejected as `malformed` when it does not parse or when anything
+    but comments follows the root element, and as `no case id` when it is
+    well-formed and has no case-id.  Input that is already parsed
     (it has the `c` and `ok` columns) is returned as it is.
     """
     if "c" in xml_cases.columns and "ok" in xml_cases.columns:
@@ -65,9 +66,14 @@ def parse_cases(xml_cases: DataFrame, attachments: bool = False) -> DataFrame:
     body = F.regexp_replace(F.col("xml"), r"^\s*<\?xml[^>]*\?>", "")
     parsed = F.from_xml(body, document_schema(attachments),
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    p = xml_cases.select(F.col("file_path").alias("SourceFile"), "modified", parsed.alias("_p"))
+    root = F.regexp_extract(body, r"(?s)^(?:\s|<!--.*?-->|<![^>]*>)*<([\w:.-]+)", 1)
+    ending = F.regexp_extract(F.substring_index(body, "</", -1), r"(?s)^([\w:.-]+)\s*>(?:\s|<!--.*?-->|<\?.*?\?>)*$", 1)
+    # Filters on the parsed columns do not cross the generator, so each document is parsed once.
+    p = xml_cases.select(F.col("file_path").alias("SourceFile"), "modified",
+                         F.explode(F.array(F.struct(parsed.alias("p"), (root == ending).alias("closed")))).alias("_x"))
+    p = p.select("SourceFile", "modified", F.col("_x.p").alias("_p"), F.coalesce("_x.closed", F.lit(False)).alias("_closed"))
     c = F.col("_p.case.`case-info`")
-    malformed = F.col("_p._corrupt_record").isNotNull() | c.isNull()
+    malformed = F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull() | ~F.col("_closed")
     no_id = F.coalesce(F.trim(c["case-id"]), F.lit("")) == ""
     client = path_segment(F.col("SourceFile"), 2)
     return p.select(

@@ -1,6 +1,7 @@
 """XML feed extractors checked against a plain ElementTree reading of the same files."""
 
 import base64
+import datetime as dt
 import os
 import re
 import xml.etree.ElementTree as ET
@@ -248,3 +249,14 @@ def test_scoreboard_matches_a_python_tally(spark, odd_dir):
     want[None] = sum(want.values())
     got = {r.client: r.visits for r in X.run_followup_scoreboard(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_reject_reasons_of_made_up_files(spark):
+    case = "<root><case><case-info><case-id>7</case-id></case-info></case></root>"
+    files = {"good": case, "comment": f"<?xml version='1.0'?>\n{case}\n<!-- end -->\n", "junk": case + "<junk>",
+             "second": case + "<other></other>", "cut": case[:40], "none": "<root><case></case></root>", "empty": "", "null": None}
+    rows = spark.createDataFrame([(f"/in/T/{k}.xml", dt.datetime(2025, 1, 1), v) for k, v in files.items()],
+                                 "file_path string, modified timestamp_ntz, xml string")
+    got = {r.file_path.split("/")[-1][:-4]: r.reason for r in X.xml_quarantine(rows).collect()}
+    assert got == {"good": None, "comment": None, "junk": "malformed", "second": "malformed", "cut": "malformed",
+                   "none": "no case id", "empty": "malformed", "null": "malformed"}
