@@ -21,6 +21,7 @@ from casewright import DEFAULT_AS_OF
 from casewright.functions.common import basename, path_segment
 from casewright.plans.reconcile import schedule_evidence, slip_evidence
 from casewright.sources.tables import Tables
+from casewright.sources.workbooks import parse_workbooks
 
 # Report document names: service day, MRN, "LAST, FIRST", source case id, optional " (n)" for re-sends.
 REPORT_NAME = r"^(\d{4}\.\d{2}\.\d{2}) (\S+) ([^,]+), (.+) (\d+)(?: \(\d+\))?\.pdf$"
@@ -88,6 +89,21 @@ def flatten_json_listings(responses: DataFrame, body_col: str = "body") -> DataF
             .where(F.col("Id").isNotNull() | F.col("Name").isNotNull()))
 
 
+def latest_listings(listings: DataFrame) -> DataFrame:
+    """(folder, page, body): the last successful response for each page; failed requests hold no children."""
+    good = F.get_json_object("response", "$.Children").isNotNull()
+    return listings.where(good).groupBy("folder", "page").agg(F.max_by("response", "fetched_at").alias("body"))
+
+
+def run_flatten_json_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flatten_json_listings(latest_listings(Tables(spark, tables_dir).folder_listings))
+
+
+def run_scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = Tables(spark, tables_dir).slip_workbooks
+    return parse_workbooks(files.select(F.col("file_path").alias("path"), "content"))
+
+
 def run_packet_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return packet_manifest(t.landing_files, t.evidence_rows)

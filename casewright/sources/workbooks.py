@@ -14,6 +14,7 @@ import datetime as _dt
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import sys
@@ -116,11 +117,25 @@ def _parse_batches(batches):
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows = read_workbook(bytes(content), len(SLIP_COLUMNS))
+            try:
+                rows = read_workbook(bytes(content), len(SLIP_COLUMNS))
+            except (zipfile.BadZipFile, KeyError, ET.ParseError, TypeError, EOFError, zlib.error):
+                out.append([path, None, *[None] * len(SLIP_COLUMNS)])
+                continue
             for n, vals in enumerate(rows[1:], 1):
                 if any(v != "" for v in vals):
                     out.append([path, n, *vals])
-        yield pd.DataFrame(out, columns=["source_file", "row_in_file", *SLIP_COLUMNS])
+        table = pd.DataFrame(out, columns=["source_file", "row_in_file", *SLIP_COLUMNS])
+        yield table.astype({"row_in_file": "Int32"})
+
+
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """One row of text cells per non-empty data row of the workbooks in (path, content).
+
+    A file that is no readable workbook gives one row without a row number,
+    so that it can be asked for again.
+    """
+    return files.select("path", "content").mapInPandas(_parse_batches, WORKBOOK_SCHEMA)
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,4 +143,4 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder).select("path", "content")
              .where(~F.substring_index("path", "/", -1).startswith("~$")))
-    return files.mapInPandas(_parse_batches, WORKBOOK_SCHEMA)
+    return parse_workbooks(files)

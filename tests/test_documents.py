@@ -8,6 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 
 from casewright.plans import documents
+from casewright.sources.tables import Tables
 
 
 def test_packet_manifest_matches_a_python_build(spark, sf01):
@@ -64,3 +65,19 @@ def test_listings_flatten_to_rows(spark):
     got = sorted(tuple(r) for r in documents.flatten_json_listings(
         spark.createDataFrame(rows, "folder string, body string")).collect())
     assert got == [("/a", "1", "x.pdf"), ("/a", "2", "y.pdf")]
+
+
+def test_stored_workbooks_give_their_slip_lines(spark, sf01):
+    t = Tables(spark, sf01)
+    rows = documents.run_scan_workbooks(spark, sf01).collect()
+    assert {r.source_file for r in rows} == {r.file_path for r in t.slip_workbooks.select("file_path").collect()}
+    damaged = {r.source_file for r in rows if r.row_in_file is None}
+    got = {(r.source_file, r["Last Name"].strip(), r["First Name"].strip()) for r in rows if r.row_in_file is not None}
+    want = {(r.source_file, (r.last_name or "").strip(), (r.first_name or "").strip())
+            for r in t.evidence_rows.where("source_kind = 'slip'").collect() if r.source_file not in damaged}
+    assert got == want
+
+
+def test_stored_listings_give_each_child_once(spark, sf01):
+    rows = documents.run_flatten_json_listings(spark, sf01).collect()
+    assert rows and len({(r.folder, r.Id) for r in rows}) == len(rows) and all(r.Name for r in rows)
