@@ -38,6 +38,8 @@ from casewright.sources.tables import read_table
 #: The size ratio between one band and the next; at least 1 / threshold.
 BAND = 1.35
 CELLS = 64
+#: Bits of the map that thins rows out before a join: 16 MB, however many rows there are.
+MAP_BITS = 1 << 27
 #: Sets under one key that are compared with each other in one task.
 BLOCK = 1000
 
@@ -189,6 +191,22 @@ def _candidates(shared: DataFrame, link: Threshold, everything: bool) -> DataFra
     return shared.mapInArrow(run, "a long, b long").distinct()
 
 
+def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `column` is among the numbers in `wanted`'s only column, and a few others.
+
+    Saves a following join from shuffling rows that it would drop.  The map of
+    wanted numbers has a fixed size, so it can be broadcast; the more numbers it
+    holds, the more other rows pass.
+    """
+    place = F.pmod(F.col(column), F.lit(MAP_BITS))
+    bits = (wanted.toDF(column).select(F.bitmap_bucket_number(place).alias("_part"), F.bitmap_bit_position(place).alias("_bit"))
+            .repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    placed = rows.withColumns({"_part": F.bitmap_bucket_number(place), "_bit": F.bitmap_bit_position(place)})
+    return placed.join(F.broadcast(bits), "_part").where(F.expr(
+        "shiftright(cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int), "
+        "cast(_bit % 8 as int)) & 1 = 1")).select(*rows.columns)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, link: Threshold) -> DataFrame:
     """The pairs whose whole sets link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,6 +218,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, link: Threshold) -> DataFrame:
                 keep.append(100 * both >= link.percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    sets = _likely(sets, "node", pairs.select(F.explode(F.array("a", "b"))))
     left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
@@ -214,9 +233,10 @@ def _sets(docs: DataFrame, nodes: DataFrame, link: Threshold) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))],
                                                  names=["node", "shingles"])
 
-    texts = _texts(docs).alias("t").join(nodes.alias("n"), F.expr(
-        "t.doc_id <=> n.doc_id and t.text_hash = n.text_hash"))
-    return texts.select("node", "text").dropDuplicates(["node"]).mapInArrow(run, "node long, shingles array<long>")
+    texts, nodes = (rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1 << 63))) for rows in (_texts(docs), nodes))
+    key = ["doc_id", "text_hash"]
+    texts = _likely(texts, "text_hash", nodes.select("text_hash")).join(nodes, key).dropDuplicates(key)
+    return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
 
 
 def _in_blocks(shared: DataFrame) -> DataFrame:
@@ -252,8 +272,8 @@ def _grouped(docs: DataFrame, link: Threshold) -> DataFrame:
     under_key = Window.partitionBy("key")
     apart = apart.withColumns({"_low": F.min("component").over(under_key), "_high": F.max("component").over(under_key)})
     rest = _in_blocks(apart.where("_low <> _high")).join(known, "node").select(*columns)
-    untried = _candidates(rest.repartition("key").sortWithinPartitions("key", "side"), link, everything=True).join(
-        tried, ["a", "b"], "left_anti")
+    untried = stored(_candidates(rest.repartition("key").sortWithinPartitions("key", "side"), link, everything=True).join(
+        tried, ["a", "b"], "left_anti"), "jaccard")
     links = _verified(untried, sets, link).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     groups = connected_components(links)
 

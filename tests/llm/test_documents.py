@@ -104,6 +104,15 @@ def test_jaccard_groups_equal_brute_force(spark, words, percent):
     assert got == brute_groups(rows, words, percent)
 
 
+def test_bitmap_passes_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(-3000, 3000).select((F.col("id") * 1_000_003).alias("n"), F.lit("x").alias("text"))
+    wanted = rows.where("n % 7 = 0").select("n")
+    passed = jaccard_join._likely(rows, "n", wanted)
+    assert passed.columns == rows.columns and wanted.exceptAll(passed.select("n")).isEmpty()
+    assert passed.count() <= wanted.count() + 10
+    assert jaccard_join._likely(rows, "n", wanted.limit(0)).isEmpty()
+
+
 def test_dropping_copies_keeps_one_of_each_group(odd, none):
     kept = jaccard_join.drop_near_copies(odd)
     assert kept.columns == odd.columns and none.columns == jaccard_join.drop_near_copies(none).columns
