@@ -86,6 +86,31 @@ def batch_vs_keyed_counts(batch_log: DataFrame, incidents: DataFrame, facilities
     )
 
 
+def resolve_client_facility(batch_log: DataFrame, incidents: DataFrame, facilities: DataFrame,
+                            as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Batched and keyed counts per facility and day under the organizations they belong to.
+
+    The two counts meet by facility name and day only.  Each pair is listed
+    for the organization that batched it and the one that keyed it, as long
+    as that organization has a facility of the name; other pairs are left out.
+    """
+    place = [norm_key("facility").alias("_fkey"), "dos"]
+    batched = batch_counts(batch_log, as_of).select(*place, norm_key("client").alias("_by"), F.col("cases").alias("_batched"))
+    keyed = keyed_counts(incidents, facilities, as_of).select(
+        *place, norm_key("client").alias("_in"), F.col("cases").alias("_keyed"))
+    pairs = batched.join(keyed, ["_fkey", "dos"], "full").withColumn(
+        "_org", F.explode(F.array_distinct(F.array_compact(F.array("_by", "_in")))))
+    assigned = facilities.select(norm_key("org_alias").alias("_org"), norm_key("facility_name").alias("_fkey"),
+                                 F.col("org_alias").alias("client"), F.col("facility_name").alias("facility"))
+
+    def text(count: str):
+        return F.coalesce(F.col(count), F.lit(0)).cast("string")
+
+    return pairs.join(assigned, ["_org", "_fkey"]).select(
+        "client", "facility", F.date_format("dos", "MM/dd/yyyy").alias("dos"), text("_keyed").alias("keyed"),
+        text("_batched").alias("batched")).distinct()
+
+
 def daily_totals(batch_log: DataFrame, incidents: DataFrame, facilities: DataFrame,
                  as_of=DEFAULT_AS_OF, days: int = 46) -> DataFrame:
     """Keyed and batched totals per day for the `days` days ending at as_of.
@@ -143,6 +168,11 @@ def run_batch_vs_keyed_counts(spark: SparkSession, tables_dir: str, as_of=DEFAUL
     return batch_vs_keyed_counts(t.batch_log, t.incidents, t.facilities, as_of)
 
 
+def run_resolve_client_facility(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return resolve_client_facility(t.batch_log, t.incidents, t.facilities, as_of)
+
+
 def run_daily_totals(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
     return daily_totals(t.batch_log, t.incidents, t.facilities, as_of)
@@ -185,6 +215,17 @@ SELECT coalesce(k.kname, b.bname) AS facility,
 FROM b FULL OUTER JOIN k ON b.fkey = k.fkey AND b.dos = k.dos
 """
 
+RESOLVE_CLIENT_FACILITY_SQL = """
+WITH b AS (""" + BATCH_COUNTS_SQL + """), k AS (""" + KEYED_COUNTS_SQL + """),
+p AS (
+  SELECT b.client AS by_client, k.client AS in_client, coalesce(b.dos, k.dos) AS dos,
+         lower(trim(coalesce(b.facility, k.facility))) AS fkey, coalesce(k.cases, 0) AS keyed, coalesce(b.cases, 0) AS batched
+  FROM b FULL JOIN k ON lower(trim(b.facility)) = lower(trim(k.facility)) AND b.dos = k.dos)
+SELECT DISTINCT f.org_alias, f.facility_name, strftime(p.dos, '%m/%d/%Y'), CAST(keyed AS VARCHAR), CAST(batched AS VARCHAR)
+FROM p JOIN facilities f ON lower(trim(f.facility_name)) = p.fkey
+  AND (upper(trim(f.org_alias)) = upper(trim(p.by_client)) OR upper(trim(f.org_alias)) = upper(trim(p.in_client)))
+"""
+
 DAILY_TOTALS_SQL = """
 WITH b AS (
   SELECT upper(trim(client)) AS client, lower(trim(facility)) AS fkey, trim(facility) AS fname,

@@ -40,3 +40,17 @@ def test_shared_facility_name_merges_clients(spark):
     assert [tuple(r) for r in rows] == [("Eastgate Regional Hospital", "06/20/2025", "5", "1")]
     split = counts.batch_vs_keyed_counts(batch, inc, fac, by_client=True).collect()
     assert len(split) == 2
+
+
+def test_counts_under_their_organizations(spark, sf01):
+    assert_same(counts.run_resolve_client_facility(spark, sf01), sf01, counts.RESOLVE_CLIENT_FACILITY_SQL)
+
+
+def test_unassigned_facility_gives_no_row(spark):
+    # made-up rows: B batches at a facility that only A has, and A at one that nobody has
+    batch = spark.sql("""select * from values ('b', 'North ', timestamp_ntz'2025-06-20', 2), ('a', 'north', timestamp_ntz'2025-06-21', 3),
+                         ('a', 'Gone', timestamp_ntz'2025-06-20', 4) as t(client, facility, dosdt, casecnt)""")
+    incidents = spark.sql("select 1L incident_id, 1L facility_id, timestamp_ntz'2025-06-20' service_dt, 1 coverage_rank")
+    facilities = spark.sql("select * from values (1L, 'North', 'A'), (2L, 'South', 'B') as t(facility_id, facility_name, org_alias)")
+    rows = {tuple(r) for r in counts.resolve_client_facility(batch, incidents, facilities).collect()}
+    assert rows == {("A", "North", "06/20/2025", "1", "2"), ("A", "North", "06/21/2025", "0", "3")}
