@@ -98,9 +98,14 @@ def backfill_crosswalk_npi(crosswalk: DataFrame, provider_roster: DataFrame) ->
     return j.select(*[F.coalesce("npi", "_npi").alias("npi") if c == "npi" else F.col(c) for c in CROSSWALK_COLUMNS])
 
 
+def _same_npi():
+    """Rows of one client and NPI; rows without an NPI never change and are spread by raw name."""
+    return Window.partitionBy("client", "npi", F.when(F.col("npi").isNull(), F.col("raw_name")))
+
+
 def canonical_name_by_npi(crosswalk: DataFrame) -> DataFrame:
     """Every row of a (client, NPI) gets the group's smallest fixed name; a null name blocks the change."""
-    w = Window.partitionBy("client", "npi")
+    w = _same_npi()
     has_null = F.max(F.col("fixed_name").isNull().cast("int")).over(w) == 1
     canon = F.when(F.col("npi").isNotNull() & ~has_null, F.min("fixed_name").over(w))
     fixed = F.when(canon.isNotNull() & F.col("fixed_name").isNotNull(), canon).otherwise(F.col("fixed_name"))
@@ -109,7 +114,7 @@ def canonical_name_by_npi(crosswalk: DataFrame) -> DataFrame:
 
 def fill_names_by_npi(crosswalk: DataFrame) -> DataFrame:
     """Fill both names by (client, NPI) where the last name is missing."""
-    w = Window.partitionBy("client", "npi")
+    w = _same_npi()
     best = F.min(F.when(F.col("last_name").isNotNull(), F.struct("last_name", "first_name"))).over(w)
     need = F.col("last_name").isNull() & F.col("npi").isNotNull() & best.isNotNull()
     return crosswalk.select(*[
