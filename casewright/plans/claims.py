@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from casewright import DEFAULT_AS_OF
 from casewright.functions.common import as_of_date, as_of_ts
+from casewright.session import new_work_dir
+from casewright.sources.outputs import store_aside, write_delimited
 from casewright.sources.tables import Tables
 
 CODE_SLOTS = 12
@@ -150,11 +152,7 @@ def feed_layout(feed: DataFrame) -> DataFrame:
 
 def write_claims_feed(feed: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF, prefix: str = "claims") -> str:
     """Write the pipe-delimited feed with a header into `<out_dir>/<prefix>_<yyyyMMdd>`."""
-    from casewright.sources.delimited import write_delimited
-    stamp = str(as_of)[:10].replace("-", "")
-    path = f"{out_dir.rstrip('/')}/{prefix}_{stamp}"
-    write_delimited(feed_layout(feed), path, sep="|")
-    return path
+    return write_delimited(feed_layout(feed), out_dir, prefix, as_of, files=1)
 
 
 def survey_extract(incidents: DataFrame, billing_codes: DataFrame, facilities: DataFrame,
@@ -203,8 +201,13 @@ def run_claims_join(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
 
 
 def run_claims_feed_extract(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The claims feed, also written as its outbound file, with claims that have too many codes listed beside it."""
     t = Tables(spark, tables_dir)
-    return claims_feed(t.incidents, t.billing_codes, t.facilities, as_of)[0]
+    feed, overflow = claims_feed(t.incidents, t.billing_codes, t.facilities, as_of)
+    feed = store_aside(feed, "claims_feed", "feed")
+    write_claims_feed(feed, new_work_dir(spark, "claims_feed"), as_of)
+    store_aside(overflow, "claims_feed", "overflow")
+    return feed
 
 
 def run_survey_extract(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

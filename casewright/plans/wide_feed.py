@@ -24,6 +24,7 @@ from casewright.functions.plan_id import plan_id
 from casewright.functions.states import state_code
 from casewright.operators.merge import ORDER, merge_latest, with_order
 from casewright.sources.delimited import blank_missing_tokens
+from casewright.sources.outputs import store_aside
 from casewright.sources.tables import Tables
 
 FEED = "WIDE"
@@ -412,7 +413,10 @@ def _rows(spark, tables_dir):
 
 
 def run_wide_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wide_encounters(_rows(spark, tables_dir))[0]
+    """Encounter rows; those with an unknown state name are stored as the run's quarantine."""
+    encounters, rejected = wide_encounters(_rows(spark, tables_dir))
+    store_aside(rejected, "wide_encounters", "quarantine")
+    return encounters
 
 
 def run_wide_insurance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,7 +436,10 @@ def run_scan_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_recode_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recode_values(_rows(spark, tables_dir))
+    """State codes per file; files with an unknown state name are stored as the run's quarantine."""
+    rows = _rows(spark, tables_dir)
+    store_aside(quarantined_files(rows), "recode_values", "quarantine")
+    return recode_values(rows)
 
 
 def run_standardize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,7 +452,7 @@ def run_standardize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    e = run_wide_encounters(spark, tables_dir)
+    e = wide_encounters(_rows(spark, tables_dir))[0]
     return conform_to_schema(e).select("CSN", "SourceFile", "LName", "FName", "Zip", "State", "PrimaryProcedure")
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright import DEFAULT_AS_OF
-from casewright.functions.common import as_of_ts, digits_only, empty_to_null, path_segment
+from casewright.functions.common import as_of_ts, basename, digits_only, empty_to_null, path_segment
 from casewright.functions.dates import parse_ts
 from casewright.operators.merge import merge_latest, with_order
+from casewright.plans.files import ledger_rows
+from casewright.sources.outputs import store_aside
 from casewright.sources.tables import Tables
 from casewright.sources.xml_cases import good_cases, parse_cases
 
@@ -318,8 +320,14 @@ def _x(spark, tables_dir):
     return Tables(spark, tables_dir).xml_cases
 
 
-def run_xml_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return xml_quarantine(_x(spark, tables_dir))
+def run_xml_quarantine(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every case file with its verdict.  Rejects are stored as the run's quarantine, accepted files get ledger rows."""
+    t = Tables(spark, tables_dir)
+    checked = store_aside(xml_quarantine(t.xml_cases), "xml_quarantine", "checked")
+    store_aside(checked.where("not ok"), "xml_quarantine", "quarantine")
+    accepted = checked.where("ok").select(basename(F.col("file_path")).alias("basename"), F.lit("xml").alias("feed"))
+    store_aside(ledger_rows(accepted, t.file_ledger, as_of, stage="validate"), "xml_quarantine", "ledger")
+    return checked
 
 
 def run_xml_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:

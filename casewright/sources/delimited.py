@@ -1,4 +1,4 @@
-"""Delimited text: reading feed files as text cells and writing outbound files."""
+"""Delimited text: reading feed files as text cells."""
 
 from __future__ import annotations
 
@@ -47,11 +47,5 @@ def read_delimited(spark: SparkSession, paths, sep: str = "|", encoding: str = "
     return blank_missing_tokens(out.fillna(""))
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
-    """Write with a header; empty strings stay empty rather than quoted."""
-    (df.write.mode("error").option("header", "true").option("sep", sep)
-     .option("emptyValue", "").option("nullValue", "").csv(path))
-
-
 def null_safe(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
