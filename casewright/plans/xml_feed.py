@@ -20,7 +20,7 @@ from casewright.operators.merge import merge_latest, with_order
 from casewright.plans.files import ledger_rows
 from casewright.sources.outputs import store_aside
 from casewright.sources.tables import Tables
-from casewright.sources.xml_cases import good_cases, parse_cases
+from casewright.sources.xml_cases import VALUES, VISITS, good_cases, parse_cases
 
 
 class _CaseInfo:
@@ -129,21 +129,12 @@ def pivot_milestones(xml_cases: DataFrame) -> DataFrame:
         milestone("induction").alias("InductionDT"), milestone("anesthesia_stop").alias("AnesthesiaStop"))
 
 
-def _all_values() -> Column:
-    """Texts of the value elements of the case: demographics, case items, follow-up and history."""
-    demo = F.transform(_pairs(), lambda p: p["value"])
-    items = F.flatten(F.transform(_groups(), _group_values))
-    follow = F.transform(F.coalesce(C["followup"]["item"], F.array()), lambda i: i["value"])
-    hx = F.transform(F.coalesce(C["medical-history-items"]["associated-code"], F.array()), lambda a: a["value"])
-    return F.filter(F.concat(demo, items, follow, hx), lambda v: v.isNotNull())
-
-
 def keyword_flags(xml_cases: DataFrame) -> DataFrame:
     """Pain-block, surgeon-requested-block and emergency flags per case file."""
-    first_lines = F.transform(_all_values(), lambda v: F.substring_index(v, "\n", 1))
+    first_lines = F.transform(F.coalesce("found", F.array()), lambda v: F.substring_index(v, "\n", 1))
     pain = F.exists(first_lines, lambda l: l.rlike("Post-op +Pain +Mgmt"))
     request = F.exists(first_lines, lambda l: l.rlike("^.*surg. +request"))
-    return good_cases(xml_cases).select(
+    return good_cases(xml_cases, anywhere=VALUES).select(
         "SourceFile", "CSN", F.when(pain, 1).otherwise(0).alias("PainBlock"),
         F.when(request, 1).otherwise(0).alias("SurgeonRequestedBlock"),
         F.when(C["emergency"] == "Yes", 1).otherwise(0).alias("Emergency"))
@@ -273,9 +264,9 @@ ROUNDING_COLUMNS = ["CSN", "MRN", "LName", "FName", "EncounterDOS", "LNameProvid
 
 
 def xml_rounding_visits(xml_cases: DataFrame, with_order_cols: bool = False) -> DataFrame:
-    b = good_cases(xml_cases)
+    b = good_cases(xml_cases, anywhere=VISITS)
     v = b.select("CSN", "SourceFile", "modified", C["patient"].alias("pt"),
-                 F.posexplode(C["postop-rounding-encounter"]).alias("_pos", "r"))
+                 F.posexplode("found").alias("_pos", "r"))
     u = F.col("r.updater.user")
     out = v.select("CSN", F.col("pt.`patient-number`").alias("MRN"), F.col("pt.`last-name`").alias("LName"),
                    F.col("pt.`first-name`").alias("FName"), parse_ts(F.col("r.`encountered-at`")).alias("EncounterDOS"),

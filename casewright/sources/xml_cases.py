@@ -9,7 +9,7 @@ times are cut to their wall-clock part later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.common import path_segment
@@ -41,9 +41,11 @@ _CASE_INFO_OPEN = (
     "provider: STRUCT<user: " + _USER + ">, "
     "billing: STRUCT<cpts: STRUCT<cpt: ARRAY<STRUCT<_code: STRING, name: STRING, description: STRING>>>>, "
     "`medical-history-items`: STRUCT<`associated-code`: ARRAY<" + _CODE + ">>, "
-    "followup: STRUCT<`_sys-label`: STRING, item: ARRAY<STRUCT<`_sys-label`: STRING, value: STRING>>>, "
-    "`postop-rounding-encounter`: ARRAY<STRUCT<`encountered-at`: STRING, updater: STRUCT<user: " + _USER + ">, "
-    "section: ARRAY<STRUCT<`_sys-label`: STRING>>>>")
+    "followup: STRUCT<`_sys-label`: STRING, item: ARRAY<STRUCT<`_sys-label`: STRING, value: STRING>>>")
+# Elements that are read wherever they stand in a document, each with the schema of one.
+VISITS = ("postop-rounding-encounter", "STRUCT<`encountered-at`: STRING, updater: STRUCT<user: " + _USER + ">, "
+          "section: ARRAY<STRUCT<`_sys-label`: STRING>>>")
+VALUES = ("value", "STRING")
 # Attachments are large base64 texts; only the attachment job asks for them.
 ATTACHMENT_FIELD = "attachment: ARRAY<STRUCT<`file-contents`: STRING>>"
 
@@ -53,15 +55,25 @@ def document_schema(attachments: bool = False) -> str:
     return f"case STRUCT<`case-info`: {info}>, _corrupt_record STRING"
 
 
-def parse_cases(xml_cases: DataFrame, attachments: bool = False) -> DataFrame:
+def _anywhere(body: Column, element: str, schema: str) -> Column:
+    """All elements of a name at any depth, in document order; elements inside one of the same name are part of it."""
+    opening = rf"<{element}(?:\s[^>]*)?(?<!/)>"
+    found = F.regexp_extract_all(F.regexp_replace(body, r"(?s)<!--.*?-->", ""),
+                                 F.lit(rf"(?s)({opening}.*?</{element}\s*>)"), 1)
+    listed = F.concat(F.lit("<found>"), F.array_join(found, ""), F.lit("</found>"))
+    return F.from_xml(listed, f"`{element}` ARRAY<{schema}>")[element]
+
+
+def parse_cases(xml_cases: DataFrame, attachments: bool = False, anywhere: tuple[str, str] | None = None) -> DataFrame:
     """SourceFile, modified, Client, CSN, `c` (the case-info struct), ok and reason per file.
 
     A file is rejected as `malformed` when it does not parse or when anything
     but comments follows the root element, and as `no case id` when it is
-    well-formed and has no case-id.  Input that is already parsed
+    well-formed and has no case-id.  `anywhere` (VISITS or VALUES) adds the
+    array `found` of those elements at any depth.  Input that is already parsed
     (it has the `c` and `ok` columns) is returned as it is.
     """
-    if "c" in xml_cases.columns and "ok" in xml_cases.columns:
+    if not anywhere and "c" in xml_cases.columns and "ok" in xml_cases.columns:
         return xml_cases
     body = F.regexp_replace(F.col("xml"), r"^\s*<\?xml[^>]*\?>", "")
     parsed = F.from_xml(body, document_schema(attachments),
@@ -69,9 +81,12 @@ def parse_cases(xml_cases: DataFrame, attachments: bool = False) -> DataFrame:
     root = F.regexp_extract(body, r"(?s)^(?:\s|<!--.*?-->|<![^>]*>)*<([\w:.-]+)", 1)
     ending = F.regexp_extract(F.substring_index(body, "</", -1), r"(?s)^([\w:.-]+)\s*>(?:\s|<!--.*?-->|<\?.*?\?>)*$", 1)
     # Filters on the parsed columns do not cross the generator, so each document is parsed once.
-    p = xml_cases.select(F.col("file_path").alias("SourceFile"), "modified",
-                         F.explode(F.array(F.struct(parsed.alias("p"), (root == ending).alias("closed")))).alias("_x"))
-    p = p.select("SourceFile", "modified", F.col("_x.p").alias("_p"), F.coalesce("_x.closed", F.lit(False)).alias("_closed"))
+    found = [_anywhere(body, *anywhere).alias("found")] if anywhere else []
+    p = xml_cases.select(F.col("file_path").alias("SourceFile"), "modified", F.explode(F.array(
+        F.struct(parsed.alias("p"), (root == ending).alias("closed"), *found))).alias("_x"))
+    found = ["_x.found"] if anywhere else []
+    p = p.select("SourceFile", "modified", F.col("_x.p").alias("_p"),
+                 F.coalesce("_x.closed", F.lit(False)).alias("_closed"), *found)
     c = F.col("_p.case.`case-info`")
     malformed = F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull() | ~F.col("_closed")
     no_id = F.coalesce(F.trim(c["case-id"]), F.lit("")) == ""
@@ -80,8 +95,8 @@ def parse_cases(xml_cases: DataFrame, attachments: bool = False) -> DataFrame:
         "SourceFile", "modified", client.alias("Client"),
         F.concat(client, c["case-id"]).alias("CSN"), c.alias("c"),
         (~malformed & ~no_id).alias("ok"),
-        F.when(malformed, "malformed").when(no_id, "no case id").alias("reason"))
+        F.when(malformed, "malformed").when(no_id, "no case id").alias("reason"), *(["found"] if anywhere else []))
 
 
-def good_cases(xml_cases: DataFrame, attachments: bool = False) -> DataFrame:
-    return parse_cases(xml_cases, attachments).where("ok")
+def good_cases(xml_cases: DataFrame, attachments: bool = False, anywhere: tuple[str, str] | None = None) -> DataFrame:
+    return parse_cases(xml_cases, attachments, anywhere).where("ok")

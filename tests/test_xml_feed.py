@@ -260,3 +260,26 @@ def test_reject_reasons_of_made_up_files(spark):
     got = {r.file_path.split("/")[-1][:-4]: r.reason for r in X.xml_quarantine(rows).collect()}
     assert got == {"good": None, "comment": None, "junk": "malformed", "second": "malformed", "cut": "malformed",
                    "none": "no case id", "empty": "malformed", "null": "malformed"}
+
+
+def test_values_and_visits_are_found_at_any_depth(spark):
+    # Made-up case: both stand deeper than usual, beside an empty value and ones in a comment.
+    visit = ("<postop-rounding-encounter id='1'><encountered-at>2025-06-02T08:30:00-05:00</encountered-at><updater><user>"
+             "<last-name>O&apos;Day</last-name></user></updater><section sys-label='Pain'/></postop-rounding-encounter>")
+    text = ("<root><case><case-info><case-id>7</case-id><a><value /><b><value>Post-op  Pain Mgmt &amp; more</value></b></a>"
+            f"<!-- <value>surg. request</value> {visit} --><visits><day>{visit}</day></visits></case-info></case></root>")
+    rows = spark.createDataFrame([("/in/T/7.xml", dt.datetime(2025, 6, 3), text), ("/in/T/8.xml", dt.datetime(2025, 6, 3), "<value>")],
+                                 "file_path string, modified timestamp_ntz, xml string")
+    assert [tuple(r) for r in X.keyword_flags(rows).collect()] == [("/in/T/7.xml", "T7", 1, 0, 0)]
+    found = [(r.CSN, r.EncounterDOS, r.LNameProvider, r.SectionSysLabel) for r in X.xml_rounding_visits(rows).collect()]
+    assert found == [("T7", dt.datetime(2025, 6, 2, 8, 30), "O'Day", "Pain")]
+
+
+def test_verdicts_are_stored_and_only_accepted_files_enter_the_ledger(spark, odd_dir):
+    checked = X.run_xml_quarantine(spark, odd_dir)
+    root = spark.conf.get("spark.checkpoint.dir") + "/casewright/xml_quarantine/*"
+    rejected = {r.file_path for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    assert rejected == {r.file_path for r in checked.where("not ok").collect()}
+    recorded = {r.filename for r in spark.read.parquet(f"{root}/ledger").collect()}
+    accepted = {r.file_path.split("/")[-1] for r in checked.where("ok").collect()}
+    assert recorded and recorded <= accepted
