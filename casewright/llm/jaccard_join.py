@@ -27,7 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewright.llm.components import connected_components
@@ -148,17 +148,29 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _with_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted batches, each after the first and the last row of the key that the one before ended with."""
+    ends: list[pa.Table] = []
+    for batch in batches:
+        if batch.num_rows:
+            table = pa.concat_tables([*ends, pa.Table.from_batches([batch])])
+            yield table
+            keys = table.column(0).to_numpy()
+            ends = [table.slice(int(np.searchsorted(keys, keys[-1])), 1), table.slice(len(keys) - 1)]
+
+
 def _candidates(shared: DataFrame, link: Threshold, everything: bool) -> DataFrame:
     """Pairs of nodes with a common key whose sizes and histograms allow a link.
 
     `shared` has the columns key, side, node, component, n_shingles, cells.
     With `everything`, all pairs of different components are compared, else
-    each node with the key's first and with the one before it.  Where a key
-    was dealt out in blocks, `side` tells the two blocks apart and only pairs
-    across them are compared.
+    each node with the key's first and with the one before it, which takes no
+    more memory for a key with many nodes.  Where a key was dealt out in
+    blocks, `side` tells the two blocks apart and only pairs across them are
+    compared.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in (_whole_groups if everything else _with_ends)(batches):
             key, side, node, component, size = (table.column(i).to_numpy() for i in range(5))
             cells = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
             starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
@@ -240,12 +252,27 @@ def _sets(docs: DataFrame, nodes: DataFrame, link: Threshold) -> DataFrame:
 
 
 def _in_blocks(shared: DataFrame) -> DataFrame:
-    """Deal keys with many sets out in blocks, so that each pair of blocks becomes a key of its own."""
-    n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    return (shared.withColumn("side", F.pmod(F.xxhash64("node"), n_blocks).cast("int"))
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-            .withColumn("key", F.when(n_blocks == 1, F.col("key")).otherwise(
-                F.xxhash64("key", F.least("side", "_other"), F.greatest("side", "_other")))).drop("_other"))
+    """Deal the sets under each key out in blocks, so that each pair of blocks becomes a key of its own.
+
+    Blocks follow the order of components, so a large component fills most of
+    its blocks alone.  A set is copied only for the blocks that hold sets of
+    other components, and not at all if its key has a single component.
+    `n` is the number of the key's rows.
+    """
+    same = Window.partitionBy("key", "component")
+    placed = shared.withColumn("_row", F.row_number().over(Window.partitionBy("key").orderBy("component", "node")) - 1)
+    placed = placed.withColumns({"_start": F.min("_row").over(same), "_end": F.max("_row").over(same) + 1})
+
+    def blocks(start: Column, end: Column) -> Column:
+        return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array().cast("array<int>"))
+
+    side, before, n_blocks = (F.expr(f"cast({x} as int)") for x in (
+        f"_row div {BLOCK}", f"ceil(_start / {BLOCK})", f"ceil(n / {BLOCK})"))
+    after = F.when(F.col("_end") < F.col("n"), F.greatest(before, F.expr(f"cast(_end div {BLOCK} as int)"))).otherwise(n_blocks)
+    return (placed.withColumn("side", side)
+            .withColumn("_other", F.explode(F.concat(blocks(F.lit(0), before), blocks(after, n_blocks))))
+            .withColumn("key", F.xxhash64("key", F.least("side", "_other"), F.greatest("side", "_other")))
+            .drop("_row", "_start", "_end", "_other"))
 
 
 def _grouped(docs: DataFrame, link: Threshold) -> DataFrame:
@@ -269,9 +296,7 @@ def _grouped(docs: DataFrame, link: Threshold) -> DataFrame:
     groups = connected_components(_verified(tried, sets, link))
 
     apart = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    under_key = Window.partitionBy("key")
-    apart = apart.withColumns({"_low": F.min("component").over(under_key), "_high": F.max("component").over(under_key)})
-    rest = _in_blocks(apart.where("_low <> _high")).join(known, "node").select(*columns)
+    rest = _in_blocks(apart).join(known, "node").select(*columns)
     untried = stored(_candidates(rest.repartition("key").sortWithinPartitions("key", "side"), link, everything=True).join(
         tried, ["a", "b"], "left_anti"), "jaccard")
     links = _verified(untried, sets, link).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))

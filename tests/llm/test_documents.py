@@ -104,6 +104,60 @@ def test_jaccard_groups_equal_brute_force(spark, words, percent):
     assert got == brute_groups(rows, words, percent)
 
 
+def test_first_comparison_holds_a_batch_of_a_common_key():
+    """Pairs come out while the key's rows are still coming in, and none is lost between batches."""
+    read = []
+
+    class Rows:
+        def mapInArrow(self, run, schema):
+            self.run = run
+            return self
+
+        def distinct(self):
+            return self.run
+
+    def batches():
+        for at in range(0, 60, 6):
+            read.append(at)
+            node = pa.array(range(at, at + 6), pa.int64())
+            same = [pa.array([x] * 6, pa.int64()) for x in (7, 0, 50)]
+            yield pa.RecordBatch.from_arrays([same[0], same[1], node, node, same[2], pa.array([bytes(64)] * 6)],
+                                             names=["key", "side", "node", "component", "n_shingles", "cells"])
+
+    found = jaccard_join._candidates(Rows(), jaccard_join.Threshold(5, 80), everything=False)(batches())
+    pairs = {*zip(*next(found).to_pydict().values())}
+    assert len(read) == 1
+    for batch in found:
+        pairs |= {*zip(*batch.to_pydict().values())}
+    assert pairs == {(i - 1, i) for i in range(1, 60)} | {(0, i) for i in range(1, 60)}
+
+
+def test_common_keys_are_copied_only_for_other_groups(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 10)
+    for other in (-1, 500):  # the component of node 77, below or above that of the rest
+        shared = spark.range(200).select(F.lit(1).cast("long").alias("key"), F.col("id").alias("node"), F.lit(200).cast("long").alias("n"),
+                                         F.when(F.col("id") == 77, other).otherwise(0).cast("long").alias("component"))
+        rows = jaccard_join._in_blocks(shared).collect()
+        assert len(rows) <= 200 + 20
+        of_77 = {r.key for r in rows if r.node == 77}
+        assert {r.node for r in rows if r.key in of_77} == {*range(200)}
+
+
+def test_every_pair_of_groups_meets_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
+    rng = np.random.default_rng(8)
+    rows = [(key, node, n, int(rng.integers(0, groups))) for key, (n, groups) in enumerate([(1, 1), (4, 2), (9, 1), (30, 3), (41, 20)])
+            for node in range(n)]
+    dealt = jaccard_join._in_blocks(spark.createDataFrame(rows, "key long, node long, n long, component long").withColumn(
+        "was", F.col("key"))).toPandas()
+    met = set()
+    for _, together in dealt.groupby("key"):
+        sides = together.side.nunique()
+        met |= {(a.was, a.node, b.node) for a in together.itertuples() for b in together.itertuples()
+                if a.component != b.component and (sides == 1 or a.side != b.side)}
+    assert met == {(a[0], a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[3] != b[3]}
+
+
 def test_bitmap_passes_all_wanted_rows_and_few_others(spark):
     rows = spark.range(-3000, 3000).select((F.col("id") * 1_000_003).alias("n"), F.lit("x").alias("text"))
     wanted = rows.where("n % 7 = 0").select("n")
