@@ -10,14 +10,15 @@ order of their trie, so the states of a shared prefix are computed once.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N
 CONTROL_SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Words that a worker remembers, and characters of text that it takes up at a time.
 MAX_WORDS, BLOCK_CHARS = 500_000, 4_000_000
-ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+ENCODED = "doc_id long, ids array<int>, decoded string"
 
 
 def byte_symbols() -> list[str]:
@@ -177,8 +178,15 @@ def blocks(batch: pa.RecordBatch, chars: int) -> Iterator[tuple[list, list[str]]
         yield ids, texts
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Token count and digests of the ids and of the decoded text, per document.
+def id_lists(joined: list[str]) -> pa.ListArray:
+    """Decimal ids joined by a space, as a list of numbers per text."""
+    ends = np.cumsum([0, *(ids.count(" ") + 1 if ids else 0 for ids in joined)])
+    numbers = pc.split_pattern(pa.array([" ".join(filter(None, joined))]), " ").flatten() if ends[-1] else pa.array([], pa.string())
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), numbers.cast(pa.int32()))
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The token ids of every document, and the text that they decode to.
 
     Reads `doc_id` and `text`; a null text is empty and has no tokens.
     """
@@ -186,18 +194,21 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = CorpusEncoder(tokenizer_path)
         for batch in batches:
             for keys, texts in blocks(batch, BLOCK_CHARS):
-                n, ids_sha, text_sha = [], [], []
-                for ids, decoded in encoder.encode_all(texts):
-                    n.append(ids.count(" ") + 1 if ids else 0)
-                    ids_sha.append(hashlib.sha256(ids.encode()).hexdigest())
-                    text_sha.append(hashlib.sha256(decoded.encode()).hexdigest())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), pa.array(n, pa.int64()), pa.array(ids_sha), pa.array(text_sha)],
-                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                ids, decoded = zip(*encoder.encode_all(texts))
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), id_lists(ids), pa.array(decoded, pa.string())],
+                                                 names=["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ENCODED)
 
 
+def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text, per document."""
+    return encode_texts(docs, tokenizer_path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def run_encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document, encoded and decoded with the word vocabulary."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from casewright.llm import chat_format, html_text, toxicity, warc
+from casewright.llm import chat_format, html_text, toxicity, warc, word_bpe
 from casewright.llm.byte_ids import ByteEncoder
 from casewright.llm.packing import pack_documents
 from casewright.llm.word_bpe import CorpusEncoder, encode_documents
@@ -45,6 +45,15 @@ def test_token_queries_take_null_and_empty_texts(spark):
     assert pack_documents(docs.limit(0), folder).count() == 0
 
 
+def test_encoded_corpus_holds_ids_and_decoded_texts(spark, texts):
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    library, docs = Tokenizer.from_file(path), dict(enumerate(["", *texts[:300], ""]))
+    rows = word_bpe.encode_texts(spark.createDataFrame([*docs.items()], "doc_id long, text string"), path).collect()
+    want = {i: library.encode(t, add_special_tokens=False).ids for i, t in docs.items()}
+    assert {r.doc_id: r.ids for r in rows} == want
+    assert {r.doc_id: r.decoded for r in rows} == {i: library.decode(ids, skip_special_tokens=False) for i, ids in want.items()}
+
+
 def test_main_text_leaves_out_the_rest():
     model = html_text.fit(html_text.LABELLED_PAGES)
     page = ("<head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href=x>Menu</a></ul></nav>"
