@@ -36,6 +36,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 64) -> DataFrame:
     Reads `conv_id`, `turn`, `role` (the speaker) and `text` and returns only
     its own columns.  Long dialogues are rendered in parts of `part_turns`
     turn numbers, so no task gathers a whole one; `part` numbers them from 0.
+    A later part begins with the system messages of the parts before it, each
+    different text once, so its replies keep the instructions they followed.
     A turn that was stored twice counts once.  Turns at the same number are
     ordered by speaker, then text.  A null speaker is `unknown`, a null text
     is empty.  `system` messages stay system messages and nobody's own words;
@@ -59,6 +61,12 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 64) -> DataFrame:
                 .distinct())
     parts = turns.groupBy(*key, "conv_id", "part").agg(F.sort_array(F.collect_list(
         F.struct("turn", "speaker", "content"))).alias("turns"))
+    told = turns.filter(F.col("speaker") == SYSTEM).groupBy(*key, "speaker", "content").agg(F.min("turn").alias("turn"))
+    told = told.groupBy("_conv", "_alone").agg(F.sort_array(F.collect_list(
+        F.struct("turn", "speaker", "content"))).alias("_told"))
+    before = F.filter("_told", lambda t: t["turn"] < F.col("part") * part_turns)
+    parts = parts.join(told, ["_conv", "_alone"], "left").withColumn(
+        "turns", F.when(F.size(before) > 0, F.concat(before, "turns")).otherwise(F.col("turns"))).drop("_told")
     seen = parts.join(speakers, ["_conv", "_alone"])
     me = F.col("participant")
 

@@ -129,3 +129,17 @@ def test_every_speaker_takes_the_assistants_place(spark):
         ("user", "unknown", "", False)]
     for r in rows:
         assert [r.text[s.start:s.end] for s in r.train_spans] == [m.content for m in r.messages if m.train]
+
+
+def test_later_parts_begin_with_the_system_messages(spark):
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 5, "system", "Be brief."), (1, 6, "system", "Be kind."),
+             (1, 9, "ann", "Late"), (1, 10, "system", "Stop."), (2, 9, "bob", "Alone")]
+    rows = chat_format.rotate_perspectives(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), part_turns=4).collect()
+    assert {(r.conv_id, r.part): [(m.content, m.train) for m in r.messages] for r in rows} == {
+        (1, 0): [("Be kind.", False), ("Hi", True)],
+        (1, 1): [("Be kind.", False), ("Be brief.", False), ("Be kind.", False)],
+        (1, 2): [("Be kind.", False), ("Be brief.", False), ("Late", True), ("Stop.", False)],
+        (2, 2): [("Alone", True)]}
+    for r in rows:
+        assert [r.text[s.start:s.end] for s in r.train_spans] == [m.content for m in r.messages if m.train]
