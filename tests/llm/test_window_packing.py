@@ -26,6 +26,13 @@ def test_ids_equal_the_library(library):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_token_of_the_vocabulary_is_one_merge_result(library):
+    own = WordEncoder(os.environ["TOKENIZER_DIR"])
+    texts = [library.decode([i], skip_special_tokens=False) for i in range(library.get_vocab_size() - 2)]
+    for text in {t for token in texts for t in (token.replace("</w>", ""), token.replace("</w>", "s"))}:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_open_windows_stay_few_and_leave_full():
     rng, windows = np.random.default_rng(2), OpenWindows(capacity=64, slots=5)
     closed = []
