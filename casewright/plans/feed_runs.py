@@ -197,7 +197,7 @@ def xml_feed_ingest(spark: SparkSession, xml_cases: DataFrame, ledger: DataFrame
     docs = xml_cases.join(files.select(F.col("SourceFile").alias("file_path")), "file_path", "left_semi")
     version, run_dir = _start(spark, work_dir)
     # Parse each new document once; every extractor reads the stored structs.
-    parse_cases(docs).write.mode("overwrite").parquet(f"{run_dir}/parsed")
+    parse_cases(docs, coded=True).write.mode("overwrite").parquet(f"{run_dir}/parsed")
     parsed = spark.read.parquet(f"{run_dir}/parsed")
     status = file_status(spark, files, parsed.where("not ok").select("SourceFile", "reason"), run_dir)
     codes = (xml_feed.xml_procedure_codes(parsed)

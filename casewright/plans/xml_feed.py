@@ -20,7 +20,7 @@ from casewright.operators.merge import merge_latest, with_order
 from casewright.plans.files import ledger_rows
 from casewright.sources.outputs import store_aside
 from casewright.sources.tables import Tables
-from casewright.sources.xml_cases import VALUES, VISITS, good_cases, parse_cases
+from casewright.sources.xml_cases import ATTACHMENTS, VALUES, VISITS, good_cases, parse_cases
 
 
 class _CaseInfo:
@@ -70,11 +70,6 @@ def _group_codes(g: Column) -> Column:
     return F.flatten(per_item)
 
 
-def _group_values(g: Column) -> Column:
-    items = F.coalesce(g["case-item"], F.array())
-    return F.filter(F.transform(items, lambda it: it["value"]), lambda v: v.isNotNull())
-
-
 def _labelled(label: str) -> Column:
     return F.filter(_groups(), lambda g: g["_sys-label"] == label)
 
@@ -169,7 +164,6 @@ def xml_providers(xml_cases: DataFrame) -> DataFrame:
 
 
 CODE_COLUMNS = ["CSN", "SourceFile", "Type", "Rank", "Code", "Description", "Value"]
-_CODE_T = "array<struct<Type:string,Rank:int,Code:string,Description:string,Value:string>>"
 
 
 def _code(kind, rank, code, desc, value=None) -> Column:
@@ -178,28 +172,25 @@ def _code(kind, rank, code, desc, value=None) -> Column:
                     (value if value is not None else F.lit(None)).cast("string").alias("Value"))
 
 
+def _elements(label: str) -> Column:
+    """The labelled elements of a case, at any depth."""
+    return F.filter(F.coalesce("coded.labelled", F.array()), lambda e: e["label"] == label)
+
+
 def xml_procedure_codes(xml_cases: DataFrame) -> DataFrame:
-    cpts = F.coalesce(C["billing"]["cpts"]["cpt"], F.array())
-    cpt_rows = F.transform(cpts, lambda c, i: _code("CPT", i + 1, c["_code"],
-                                                    F.concat_ws(" ", c["name"], c["description"])))
-    blocks = _labelled("Block")
-
-    def present(x):
-        return x.isNotNull() & (x != "")
-
-    block_rows = F.transform(blocks, lambda g, i: F.when(
-        present(F.get(_group_codes(g), 0)["code"]) & present(F.get(_group_codes(g), 0)["name"])
-        & present(F.get(_group_values(g), 0)),
-        _code("Block", i + 1, F.get(_group_codes(g), 0)["code"], F.get(_group_codes(g), 0)["name"],
-              F.get(_group_values(g), 0))))
-    event_rows = F.transform(blocks, lambda g, i: F.when(
-        F.get(_group_codes(g), 1).isNotNull(),
-        _code("Event", i + 1, F.get(_group_codes(g), 1)["code"], F.get(_group_codes(g), 1)["name"])))
-    us = F.get(_labelled("Ultrasound Guided"), 0)
-    tech = F.when(us.isNotNull(), F.array(_code("Technique", F.lit(1), F.get(_group_codes(us), 0)["code"],
-                                                 F.lit("Ultrasound Guided")))).otherwise(F.array().cast(_CODE_T))
-    allc = F.filter(F.concat(cpt_rows, block_rows, event_rows, tech), lambda x: x.isNotNull())
-    return (good_cases(xml_cases).select("CSN", "SourceFile", F.explode(allc).alias("x"))
+    """CPT, Block, Event and Technique rows; an incomplete block gives no Block row but uses up its rank."""
+    cpt_rows = F.transform(F.coalesce("coded.cpts", F.array()), lambda c, i: _code(
+        "CPT", i + 1, c["code"], F.concat_ws(" ", c["name"], c["description"])))
+    blocks = _elements("Block")
+    whole = lambda e: (e["code"] != "") & (F.get(e["codes"], 0)["name"] != "") & (e["value"] != "")
+    block_rows = F.transform(blocks, lambda e, i: F.when(
+        whole(e), _code("Block", i + 1, e["code"], F.get(e["codes"], 0)["name"], e["value"])))
+    event_rows = F.transform(blocks, lambda e, i: F.when(
+        F.size(e["codes"]) > 1, _code("Event", i + 1, F.get(e["codes"], 1)["code"], F.get(e["codes"], 1)["name"])))
+    guided = F.transform(F.slice(_elements("Ultrasound Guided"), 1, 1), lambda e: _code(
+        "Technique", F.lit(1), e["code"], F.lit("Ultrasound Guided")))
+    rows = F.filter(F.concat(cpt_rows, block_rows, event_rows, guided), lambda x: x.isNotNull())
+    return (good_cases(xml_cases, coded=True).select("CSN", "SourceFile", F.explode(rows).alias("x"))
             .select("CSN", "SourceFile", "x.*"))
 
 
@@ -249,14 +240,12 @@ FOLLOWUP_QUESTIONS = [("Pain Increased after Catheter Removal", "No Data"),
 
 
 def xml_followup(xml_cases: DataFrame) -> DataFrame:
-    items = F.coalesce(C["followup"]["item"], F.array())
-    parts = []
-    for label, default in FOLLOWUP_QUESTIONS:
-        v = F.get(F.filter(items, lambda it: it["_sys-label"] == label), 0)["value"]
-        parts.append(F.concat(F.lit(label + ":"), F.coalesce(empty_to_null(v), F.lit(default))))
-    return (good_cases(xml_cases).where(C["followup"]["_sys-label"] == FOLLOWUP_LABEL)
+    """The four answers of each case with a follow-up, each the first value under the first element of its label."""
+    answers = [F.concat(F.lit(label + ":"), F.coalesce(empty_to_null(F.get(_elements(label), 0)["value"]), F.lit(default)))
+               for label, default in FOLLOWUP_QUESTIONS]
+    return (good_cases(xml_cases, coded=True).where(F.size(_elements(FOLLOWUP_LABEL)) > 0)
             .select("CSN", "SourceFile", F.lit("Qgenda").alias("Type"), F.lit(1).alias("Rank"),
-                    F.concat_ws("|", *parts).alias("Description")))
+                    F.concat_ws("|", *answers).alias("Description")))
 
 
 ROUNDING_COLUMNS = ["CSN", "MRN", "LName", "FName", "EncounterDOS", "LNameProvider", "FNameProvider", "NPI",
@@ -294,13 +283,11 @@ def followup_scoreboard(visits: DataFrame, facilities: DataFrame, start="2019-01
 
 
 def extract_attachments(xml_cases: DataFrame, existing_csns: DataFrame | None = None) -> DataFrame:
-    """Decoded attachments, numbered in document order and classed as pdf or image."""
-    b = good_cases(xml_cases, attachments=True)
+    """Decoded attachments at any depth, numbered in document order and classed as pdf or image."""
+    b = good_cases(xml_cases, anywhere=ATTACHMENTS)
     if existing_csns is not None:
         b = b.join(existing_csns.select("CSN").distinct(), "CSN", "left_anti")
-    a = b.select("SourceFile", "CSN", F.posexplode(F.flatten(F.transform(
-        F.coalesce(C["attachment"], F.array()),
-        lambda x: F.array(x["file-contents"])))).alias("_pos", "_b64"))
+    a = b.select("SourceFile", "CSN", F.posexplode("found").alias("_pos", "_b64"))
     content = F.try_to_binary(F.regexp_replace("_b64", r"\s", ""), F.lit("base64"))
     return a.select("SourceFile", "CSN", (F.col("_pos") + 1).cast("int").alias("Seq"),
                     F.when(F.hex(F.substring(content, 1, 4)) == "25504446", "pdf").otherwise("image").alias("Kind"),

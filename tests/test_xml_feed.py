@@ -275,6 +275,29 @@ def test_values_and_visits_are_found_at_any_depth(spark):
     assert found == [("T7", dt.datetime(2025, 6, 2, 8, 30), "O'Day", "Pain")]
 
 
+def test_codes_answers_and_attachments_are_found_at_any_depth(spark):
+    # Made-up case: a block inside another of the same element name, codes and attachments in unusual places.
+    code = "<associated-code><code>{}</code><name>{}</name></associated-code>"
+    text = ("<root><case><case-info><case-id>7</case-id><x><cpts><cpt code='01967'><name>a</name><description>b</description></cpt></cpts></x>"
+            "<cpts><cpt code='00840'><name>c</name></cpt></cpts><plan><group sys-label='Block'><group><value>left</value>"
+            + code.format(1, "one") + "</group>" + code.format(2, "two") + "</group><step sys-label='Block'/></plan>"
+            "<step sys-label='Ultrasound Guided'><code>76942</code></step>"
+            "<calls><call sys-label='Post-Nerve Catheter Phone Follow Up'/></calls><a sys-label='Comments'><b><value>fine</value></b></a>"
+            "<attachment><file-contents>JVBERg==</file-contents><file-contents/></attachment><d><e><file-contents>\nAAEC\n</file-contents></e></d>"
+            "<value>\nPost-op Pain Mgmt</value></case-info></case></root>")
+    rows = spark.createDataFrame([("/in/T/7.xml", dt.datetime(2025, 6, 3), text), ("/in/T/8.xml", dt.datetime(2025, 6, 3), "<a>")],
+                                 "file_path string, modified timestamp_ntz, xml string")
+    assert {tuple(r)[2:] for r in X.xml_procedure_codes(rows).collect()} == {
+        ("CPT", 1, "01967", "a b", None), ("CPT", 2, "00840", "c", None), ("Block", 1, "1", "one", "left"),
+        ("Event", 1, "2", "two", None), ("Technique", 1, "76942", "Ultrasound Guided", None)}
+    assert [r.Description for r in X.xml_followup(rows).collect()] == [
+        "Pain Increased after Catheter Removal:No Data|Sensory and Motor Returned to Normal:No Data|"
+        "Would the Patient Want a Nerve Catheter Again:No Data|Comments:fine"]
+    assert [(r.Seq, r.Kind, bytes(r.Content)) for r in X.extract_attachments(rows).orderBy("Seq").collect()] == [
+        (1, "pdf", b"%PDF"), (2, "image", b""), (3, "image", b"\0\1\2")]
+    assert [r.PainBlock for r in X.keyword_flags(rows).collect()] == [0]
+
+
 def test_verdicts_are_stored_and_only_accepted_files_enter_the_ledger(spark, odd_dir):
     checked = X.run_xml_quarantine(spark, odd_dir)
     root = spark.conf.get("spark.checkpoint.dir") + "/casewright/xml_quarantine/*"
