@@ -5,8 +5,8 @@ files delivered twice.  Applying them one at a time means "the latest row
 wins for each column it carries".  `merge_latest` computes that result in
 one aggregation: target and source rows are stacked, and for each key every
 column takes the value of the row with the greatest order (`max_by`), while
-"first" columns such as the receipt date take the value of the least order
-(`min_by`).  The order columns are stored in the result, so replaying an
+"first" columns such as the receipt date take their least value, which later
+merges can't lose.  The order columns are stored in the result, so replaying an
 older file later cannot undo newer values, applying the same rows twice
 changes nothing, and the outcome does not depend on partitioning.
 
@@ -14,7 +14,7 @@ Rows may carry a `present` array naming the columns they supply; a column
 then takes its value only from rows that supply it, which keeps "absent"
 apart from "supplied as null".
 
-`max_by`/`min_by` are partial aggregates, so each task combines its rows per
+`max_by` and `min` are partial aggregates, so each task combines its rows per
 key before the shuffle; a key delivered many times costs one row per task.
 """
 
@@ -46,10 +46,8 @@ def merge_latest(target: DataFrame | None, source: DataFrame, keys: Sequence[str
     aggs = []
     for c in values:
         if c in first_cols:
-            order = F.col(ORDER)
-            if present_col:
-                order = F.when(F.array_contains(F.col(present_col), c), order)
-            aggs.append(F.min_by(F.col(c), order).alias(c))
+            supplied = F.when(F.array_contains(F.col(present_col), c), F.col(c)) if present_col else F.col(c)
+            aggs.append(F.min(supplied).alias(c))
         elif present_col:
             aggs.append(F.max_by(F.col(c), F.when(F.array_contains(F.col(present_col), c), F.col(ORDER))).alias(c))
         else:

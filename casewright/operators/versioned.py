@@ -47,6 +47,11 @@ def publish(df: DataFrame, table_dir: str, version: int) -> DataFrame:
     spark = df.sparkSession
     path = f"{table_dir.rstrip('/')}/version={version}"
     df.write.mode("overwrite").parquet(path)
+    record_version(spark, table_dir, version)
+    return spark.read.parquet(path)
+
+
+def record_version(spark: SparkSession, table_dir: str, version: int) -> None:
+    """Make `version` the current one."""
     spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at")) \
         .write.mode("append").parquet(_log(table_dir))
-    return spark.read.parquet(path)

@@ -8,13 +8,13 @@ One run of a feed does, in order:
    never half-loads and, being kept out of the ledger, is retried next run;
 4. copy resolved provider names and NPIs from the name crosswalk;
 5. merge every table into its stored state by key (latest file wins per
-   key, the first receipt date is kept) and publish the new versions;
+   key, the first receipt date is kept), rewriting only the partitions that
+   the new files touch (see operators.stored_table);
 6. append ledger rows for the files that loaded.
 
-Tables are published before the ledger, so a run that dies midway leaves
-the ledger without the files and the next run redoes them; the keyed merge
-makes redoing a file harmless.  Each table state is a versioned folder
-(see operators.versioned) under the run's work folder.
+Tables are merged before the ledger is written, so a run that dies midway
+leaves the ledger without the files and the next run redoes them; the keyed
+merge makes redoing a file harmless.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from casewright import DEFAULT_AS_OF
 from casewright.functions.common import as_of_date, basename, norm_key, path_segment
-from casewright.operators.merge import merge_latest, with_order
-from casewright.operators.versioned import current_version, publish, read_current
+from casewright.operators.merge import with_order
+from casewright.operators.stored_table import merge_into_table
+from casewright.operators.versioned import current_version, record_version
 from casewright.plans import report_feed, wide_feed, xml_feed
 from casewright.plans.resolve import enrich_by_raw_name
 from casewright.sources.report_text import report_base
@@ -81,8 +82,8 @@ def _provider_shape(df: DataFrame) -> DataFrame:
 
 
 def load_tables(tables: dict[str, DataFrame], files: DataFrame, rejects: DataFrame, crosswalk: DataFrame,
-                state_dir: str, version: int, row_cols: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Merge the good files' rows of each table into its stored state and publish `version`."""
+                state_dir: str, row_cols: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Merge the good files' rows of each table into its stored state."""
     good_files = files.join(rejects.select("SourceFile").distinct(), "SourceFile", "left_anti")
     out = {}
     for name, df in tables.items():
@@ -90,10 +91,7 @@ def load_tables(tables: dict[str, DataFrame], files: DataFrame, rejects: DataFra
         if name == "provider":
             rows = enrich_by_raw_name(_provider_shape(rows), crosswalk)
         rows = _ordered(rows, good_files, (row_cols or {}).get(name))
-        path = f"{state_dir}/{name}"
-        prev = read_current(rows.sparkSession, path, before=version)
-        merged = merge_latest(prev, rows, TABLE_KEYS[name], first_cols=FIRST_COLUMNS.get(name, ()))
-        out[name] = publish(merged, path, version)
+        out[name] = merge_into_table(rows, f"{state_dir}/{name}", TABLE_KEYS[name], FIRST_COLUMNS.get(name, ()))
     return out
 
 
@@ -129,11 +127,6 @@ def run_summary(spark: SparkSession, feed: str, files: DataFrame, stored: dict[s
     return out.select(F.lit(feed).alias("feed"), "output", "rows", "cases")
 
 
-def _next_version(spark: SparkSession, state_dir: str) -> int:
-    v = current_version(spark, f"{state_dir}/encounter")
-    return 1 if v is None else v + 1
-
-
 def file_status(spark: SparkSession, files: DataFrame, rejects: DataFrame, run_dir: str) -> DataFrame:
     """The run's files with their reject reason (null when good), written once and read back.
 
@@ -149,13 +142,14 @@ def _feed_run(spark: SparkSession, feed: str, status: DataFrame, tables: dict[st
               crosswalk: DataFrame, work_dir: str, version: int, as_of, row_cols=None) -> DataFrame:
     files = status.select("SourceFile", "modified")
     rejects = status.where(F.col("reason").isNotNull()).select("SourceFile", "reason")
-    stored = load_tables(tables, files, rejects, crosswalk, f"{work_dir}/tables", version, row_cols)
+    stored = load_tables(tables, files, rejects, crosswalk, f"{work_dir}/tables", row_cols)
     quarantine, ledger = record_run(spark, files, rejects, work_dir, feed, version, as_of)
+    record_version(spark, f"{work_dir}/runs", version)
     return run_summary(spark, feed, files, stored, quarantine, ledger)
 
 
 def _start(spark: SparkSession, work_dir: str) -> tuple[int, str]:
-    version = _next_version(spark, f"{work_dir}/tables")
+    version = (current_version(spark, f"{work_dir}/runs") or 0) + 1
     return version, f"{work_dir}/runs/run={version}"
 
 

@@ -10,8 +10,8 @@ NPI and finally copies resolved names onto provider rows.
 The directory and the crosswalk are small reference tables; the joins
 against them are broadcast by Spark's size-checked join selection, so the
 growing side (provider rows, raw names) is never shuffled for them.  Name
-matching compares only distinct open names against the directory of their
-own client.
+matching compares distinct open names with those providers of their client
+whose last names start somewhere in them.
 """
 
 from __future__ import annotations
@@ -55,6 +55,10 @@ def unknown_provider_names(raw_names: DataFrame, crosswalk: DataFrame) -> DataFr
             .join(known, ["Client", "_k"], "left_anti").select("Client", "RawName"))
 
 
+# Characters of a last name by which raw names are looked up.
+START = 3
+
+
 def _match_text(c):
     return F.upper(F.regexp_replace(c, "-", " "))
 
@@ -65,7 +69,9 @@ def fuzzy_provider_match(crosswalk: DataFrame, provider_roster: DataFrame) -> Da
     A provider matches when the raw name (upper-cased, hyphens as spaces)
     contains the first name followed later by the last name, or the last
     name followed later by the first.  The longest full name wins, then the
-    lowest NPI, then the lowest provider id.
+    lowest NPI, then the lowest provider id.  Only providers whose last name
+    starts somewhere in the raw name are compared: raw names are indexed by
+    their pieces of up to START characters.
     """
     open_rows = (crosswalk.where(F.col("fixed_name").isNull())
                  .select(F.col("client").alias("Client"), F.col("raw_name").alias("RawName")).distinct()
@@ -73,7 +79,9 @@ def fuzzy_provider_match(crosswalk: DataFrame, provider_roster: DataFrame) -> Da
     cand = provider_roster.select(F.col("org_alias").alias("Client"), "provider_id", "npi", "first_name",
                                   "last_name", _match_text(F.col("first_name")).alias("_f"),
                                   _match_text(F.col("last_name")).alias("_l"))
-    j = open_rows.join(cand, "Client")
+    pieces = [F.expr(f"transform(sequence(1, length(_t)), at -> substring(_t, at, {n}))") for n in range(1, START + 1)]
+    indexed = open_rows.where("_t <> ''").withColumn("_start", F.explode(F.array_distinct(F.concat(*pieces))))
+    j = indexed.join(cand.withColumn("_start", F.substring("_l", 1, START)), ["Client", "_start"])
     follows = F.expr("(instr(_t, _f) > 0 AND locate(_l, _t, instr(_t, _f) + length(_f)) > 0) OR "
                      "(instr(_t, _l) > 0 AND locate(_f, _t, instr(_t, _l) + length(_l)) > 0)")
     m = j.where((F.length("_f") > 0) & (F.length("_l") > 0) & follows)

@@ -41,3 +41,14 @@ def test_enrich_keeps_supplied_npi(spark):
     out = {r.CSN: r for r in resolve.enrich_by_raw_name(prov, cw).collect()}
     assert out["c1"].NPIProvider == "9222" and out["c1"].LNameProvider == "Doe"
     assert out["c2"].NPIProvider == "9111" and out["c2"].LNameProvider == "X"
+
+
+def test_short_and_hyphenated_names_match_without_comparing_all(spark):
+    # Made-up names: a two-letter last name, a hyphen, and a provider of another client.
+    open_names = spark.createDataFrame([(c, n, None, None, None, None) for c, n in (
+        ("K", "LI, JO MD"), ("K", "ann smith jones"), ("K", "Roe"), ("K", ""), ("H", "Li, Jo"))],
+        "client string, raw_name string, fixed_name string, last_name string, first_name string, npi string")
+    roster = spark.createDataFrame([(1, "9", "Li", "Jo", "K"), (2, "8", "Smith-Jones", "Ann", "K"), (3, "7", "Jones", "Ann", "K"), (4, "6", "", "Roe", "K")],
+                                   "provider_id long, npi string, last_name string, first_name string, org_alias string")
+    matched = resolve.fuzzy_provider_match(open_names, roster)
+    assert {(r.Client, r.RawName, r.NPI) for r in matched.collect()} == {("K", "LI, JO MD", "9"), ("K", "ann smith jones", "8")}
