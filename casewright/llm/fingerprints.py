@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,24 +143,29 @@ def _with_next(docs: DataFrame) -> DataFrame:
         if n_ranges > 1 else []
     limits = np.unique(np.array(limits or [], np.float64)).astype(np.int64)
 
-    @F.pandas_udf("int")
-    def range_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(limits, ids.to_numpy(), side="right").astype(np.int32))
+    def range_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = np.searchsorted(limits, batch.column(0).to_numpy(), side="right")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.int32())], names=["id", "range"])
 
-    first = docs.select(key.alias("id")).distinct().groupBy(range_of("id").alias("range")).agg(F.min("id").alias("id"))
+    first = docs.select(key.alias("id")).distinct().mapInArrow(range_of, "id long, range int").groupBy("range").agg(F.min("id").alias("id"))
     heads = sorted((r.id, r.range) for r in first.collect())
     ids, before = np.array([h[0] for h in heads], np.int64), np.array([h[1] for h in heads[-1:] + heads[:-1]], np.int32)
 
-    @F.pandas_udf("array<int>")
-    def places(keys: pd.Series) -> pd.Series:
-        keys = keys.to_numpy()
-        own = np.searchsorted(limits, keys, side="right")
-        head = np.searchsorted(ids, keys).clip(max=len(ids) - 1)
-        return pd.Series([[r, -1 - before[h]] if ids[h] == k else [r] for r, h, k in zip(own, head, keys)])
-
-    placed = docs.withColumn("_place", F.explode(places(key)))
-    placed = placed.withColumns({"after": F.col("_place") < 0, "range": F.when(
-        F.col("_place") < 0, -1 - F.col("_place")).otherwise(F.col("_place"))})
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every document in its own range, and the first of a range also behind the range before."""
+        for batch in batches:
+            keys = batch.column("key").to_numpy()
+            head = np.searchsorted(ids, keys).clip(max=len(ids) - 1)
+            is_head = np.flatnonzero(ids[head] == keys)
+            own = np.searchsorted(limits, keys, side="right")
+            for rows, ranges, after in ((np.arange(len(keys)), own, False), (is_head, before[head[is_head]], True)):
+                part = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("text"), pa.array(ranges, pa.int32()), pa.array(np.full(len(rows), after))],
+                    names=["doc_id", "text", "range", "after"])
+
+    placed = docs.select("doc_id", "text", key.alias("key")).mapInArrow(place, "doc_id long, text string, range int, after boolean")
     return (placed.repartition("range").sortWithinPartitions("range", "after", key, F.xxhash64("text"))
             .select("doc_id", "text", "range", "after"))
 
