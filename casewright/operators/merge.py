@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = "_order"
+ORDERS = "_orders"
 
 
 def with_order(df: DataFrame, *order_cols: str | Column) -> DataFrame:
@@ -39,28 +40,26 @@ def merge_latest(target: DataFrame | None, source: DataFrame, keys: Sequence[str
     """Merge `source` into `target`; both carry `_order` and the same columns.
 
     Keys compare null-safely (grouping puts nulls together).  Returns one row
-    per key with `_order` = the greatest order seen for the key.
+    per key with `_order` = the greatest order seen for the key, and with
+    `present_col` also `_orders`, the order of each column's value.
     """
     rows = source if target is None else target.unionByName(source, allowMissingColumns=True)
-    values = [c for c in rows.columns if c not in keys and c != ORDER and c != present_col]
-    aggs = []
-    for c in values:
-        if c in first_cols:
-            supplied = F.when(F.array_contains(F.col(present_col), c), F.col(c)) if present_col else F.col(c)
-            aggs.append(F.min(supplied).alias(c))
-        elif present_col:
-            aggs.append(F.max_by(F.col(c), F.when(F.array_contains(F.col(present_col), c), F.col(ORDER))).alias(c))
-        else:
-            aggs.append(None)
+    values = [c for c in rows.columns if c not in (*keys, ORDER, ORDERS, present_col)]
     if not present_col:
-        plain = [c for c, a in zip(values, aggs) if a is None]
+        plain = [c for c in values if c not in first_cols]
         latest = F.max_by(F.struct(*[F.col(c) for c in plain]), F.col(ORDER)).alias("_latest")
-        out = rows.groupBy(*keys).agg(latest, *[a for a in aggs if a is not None], F.max(ORDER).alias(ORDER))
+        out = rows.groupBy(*keys).agg(latest, *[F.min(c).alias(c) for c in first_cols], F.max(ORDER).alias(ORDER))
         return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) if c in plain else F.col(c) for c in values],
                           ORDER)
-    present = F.array_distinct(F.flatten(F.collect_set(F.col(present_col)))).alias(present_col)
-    out = rows.groupBy(*keys).agg(*aggs, present, F.max(ORDER).alias(ORDER))
-    return out.select(*keys, *values, present_col, ORDER)
+    # A merged row has the order of each column, as its columns may come from different rows.
+    order = {c: F.when(F.array_contains(present_col, c), F.col(ORDER)) for c in values}
+    if ORDERS in rows.columns:
+        order = {c: F.coalesce(F.try_element_at(ORDERS, F.lit(c)), o) for c, o in order.items()}
+    taken = [F.min(F.when(o.isNotNull(), F.col(c))) if c in first_cols else F.max_by(c, o) for c, o in order.items()]
+    orders = F.map_from_arrays(F.array(*map(F.lit, order)), F.array(*map(F.max, order.values())))
+    return rows.groupBy(*keys).agg(
+        *(t.alias(c) for c, t in zip(values, taken)), F.array_distinct(F.flatten(F.collect_set(present_col))).alias(present_col),
+        F.max(ORDER).alias(ORDER), F.map_filter(orders, lambda _, o: o.isNotNull()).alias(ORDERS))
 
 
 def merge_into(target: DataFrame, source: DataFrame, on: Sequence[str], update_cols: Sequence[str] | None = None,

@@ -9,11 +9,13 @@ exactly-once even though the sink is plain Parquet.
 Landing-file discovery (`discover_files`)
     A listing row is offered once it is eligible (not a log, thumbnail, lock
     or temp file), settled (modified before the run day) and new (its
-    basename is neither in the ledger nor offered before).  Files that are
-    still being written when the stream sees them would be lost behind the
-    checkpoint, so they are kept in a `pending` table and re-examined by
-    every later batch and by a catch-up pass after each run.  The ledger of
-    offered files is appended in the same partition scheme.
+    basename is not in the ledger that the run started from).  Spark's keyed
+    stream state remembers every path, so each is taken once and a
+    micro-batch reads nothing that earlier ones wrote.  Files that are still
+    being written when the stream sees them would be lost behind the
+    checkpoint, so they are set aside as `pending`, and each run ends by
+    offering those that have settled since.  The ledger of offered files is
+    written in the same partition scheme.
 
 Live encounter table (`stream_encounters`)
     Wide-feed rows are merged per case by a streaming aggregation in update
@@ -47,10 +49,6 @@ def _read_parts(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _others(df: DataFrame | None, part: str) -> DataFrame | None:
-    return None if df is None else df.where(F.col("part") != part)
-
-
 class FileDiscovery:
     """State folders of one discovery pipeline under `work_dir`."""
 
@@ -68,48 +66,45 @@ class FileDiscovery:
         return (self.base_ledger.where(F.col("stage") == "download")
                 .select(F.lower("filename").alias("_k")).distinct())
 
-    def process(self, listing: DataFrame, part: str) -> None:
-        """Offer the settled new files of `listing` plus earlier deferred files; write partition `part`.
-
-        New means: basename not in the ledger the run started from, and path
-        not offered by any other partition.  Judging newness against the
-        starting ledger keeps the result independent of how the stream is cut
-        into micro-batches.
-        """
-        b = basename(F.col("file_path"))
-        cands = listing.where(~never_data(b)).select("file_path", b.alias("basename"), "feed",
-                                                     F.col("modified").cast("timestamp_ntz").alias("modified"))
-        pending = _others(_read_parts(self.spark, self.path("pending")), part)
-        if pending is not None:
-            cands = cands.unionByName(pending.select(*OFFER_COLUMNS))
-        cands = (cands.withColumn("_k", F.lower("basename"))
-                 .join(self.ledger_names(), "_k", "left_anti").drop("_k").dropDuplicates(["file_path"]))
-        done = _others(_read_parts(self.spark, self.path("offered")), part)
-        if done is not None:
-            cands = cands.join(done.select("file_path"), "file_path", "left_anti")
+    def offer(self, files: DataFrame, part: str) -> None:
+        """Write the settled ones of `files` and their ledger rows as partition `part`."""
         d = as_of_date(self.as_of)
-        ok = F.col("modified") < F.to_timestamp_ntz(F.date_format(d, "yyyy-MM-dd"))
-        cands = cands.withColumn("_settled", ok)
-        cands.where("_settled").drop("_settled").write.mode("overwrite").parquet(f"{self.path('offered')}/part={part}")
-        cands.where("not _settled").drop("_settled").write.mode("overwrite").parquet(
-            f"{self.path('pending')}/part={part}")
-        offered = self.spark.read.parquet(f"{self.path('offered')}/part={part}")
+        settled = files.where(F.col("modified") < F.to_timestamp_ntz(F.date_format(d, "yyyy-MM-dd")))
+        settled.write.mode("overwrite").parquet(f"{self.path('offered')}/part={part}")
+        offered = self.spark.read.schema(settled.schema).parquet(f"{self.path('offered')}/part={part}")
         ledger = (offered.groupBy(F.lower("basename").alias("_k"), "feed").agg(F.min("basename").alias("filename"))
                   .select("filename", d.alias("processed_on"), F.weekday(d).alias("weekday"), "feed",
                           F.lit("download").alias("stage")))
         ledger.write.mode("overwrite").parquet(f"{self.path('ledger')}/part={part}")
 
+    def process(self, listing: DataFrame, part: str) -> None:
+        """Offer the settled new files of a micro-batch, whose paths no earlier one had, and set the others aside.
+
+        Judging newness against the starting ledger keeps the result
+        independent of how the stream is cut into micro-batches.
+        """
+        new = listing.withColumn("_k", F.lower("basename")).join(self.ledger_names(), "_k", "left_anti").drop("_k")
+        midnight = F.to_timestamp_ntz(F.date_format(as_of_date(self.as_of), "yyyy-MM-dd"))
+        new.where(F.col("modified").isNull() | (F.col("modified") >= midnight)).write.mode("overwrite").parquet(
+            f"{self.path('pending')}/part={part}")
+        self.offer(new, part)
+
     def catch_up(self) -> None:
-        """Re-examine deferred files without new listing rows (the ledger path of a run).
+        """Offer the files set aside by any run that have settled since.
 
         Its partition is named after the next stream batch, so a repeated
         catch-up before new data arrives replaces the previous one.
         """
-        offered = _read_parts(self.spark, self.path("offered"))
-        parts = [] if offered is None else [r.part for r in offered.select("part").distinct().collect()]
-        stream_ids = [int(p[1:]) for p in parts if p.startswith("s")]
-        empty = self.spark.createDataFrame([], "file_path string, feed string, modified timestamp_ntz")
-        self.process(empty, f"c{max(stream_ids, default=-1) + 1:012d}")
+        pending = _read_parts(self.spark, self.path("pending"))
+        if pending is None:
+            return
+        last = pending.agg(F.max(F.substring("part", 2, 12).cast("long"))).first()[0]
+        part = f"c{-1 if last is None else last:012d}"
+        earlier = _read_parts(self.spark, f"{self.path('offered')}/part=c*")
+        if earlier is not None:
+            earlier = earlier.where(~F.input_file_name().contains(f"/part={part}/")).select("file_path")
+            pending = pending.join(earlier, "file_path", "left_anti")
+        self.offer(pending.select(*OFFER_COLUMNS), part)
 
     def offered(self) -> DataFrame:
         df = _read_parts(self.spark, self.path("offered"))
@@ -138,7 +133,10 @@ def discover_files(spark: SparkSession, landing_path: str, base_ledger: DataFram
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         disc.process(batch, f"s{batch_id:012d}")
 
-    q = (reader.parquet(stream_source_path(spark, landing_path)).writeStream.foreachBatch(on_batch)
+    b = basename(F.col("file_path"))
+    listing = reader.parquet(stream_source_path(spark, landing_path)).where(~never_data(b)).select(
+        "file_path", b.alias("basename"), "feed", F.col("modified").cast("timestamp_ntz").alias("modified"))
+    q = (listing.dropDuplicates(["file_path"]).writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", disc.path("_checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
     disc.catch_up()

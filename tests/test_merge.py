@@ -66,3 +66,11 @@ def test_merge_equals_sequential_application(spark, rows, cut, parts):
     # Applying the same rows again changes nothing.
     again = merge_latest(whole, _frame(spark, rows), ["k"], present_col="present")
     assert _result(again) == want
+
+
+def test_columns_keep_their_own_order_over_several_merges(spark):
+    # The newest row brings only `a`; a row between the two must still win for `b`.
+    old, between, new = (("x", 1, 0, "1", "p", ("a", "b")), ("x", 2, 0, None, "q", ("b",)), ("x", 3, 0, "2", None, ("a",)))
+    state = merge_latest(None, _frame(spark, [old, new]), ["k"], present_col="present")
+    state = merge_latest(state, _frame(spark, [between]), ["k"], present_col="present")
+    assert _result(state) == {("x", "2", "q"): 1}
