@@ -3,8 +3,9 @@
 Fixed cutoffs reject good text from sources that merely write differently.
 Here every document is measured once, the measures of each (language, source)
 are summed up in mergeable quantile sketches, and a document is rejected when
-one of its measures lies far outside what its own group shows.  Sources with
-few documents use the sketch of their whole language.
+one of its measures lies far outside what its own group shows.  The fewer
+documents a source has, the more its whole language decides, and no source may
+stray far from its language, however many bad texts it holds.
 """
 
 from __future__ import annotations
@@ -81,28 +82,34 @@ def text_stats(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_sorted")
 
 
-def group_limits(stats: DataFrame, spread: float, min_group: int) -> DataFrame:
+def group_limits(stats: DataFrame, spread: float, weight: int, headroom: float) -> DataFrame:
     """The limit of every measure for each (language, source).
 
     limit = q75 + spread * max(q75 - q25, least).  The quantiles come from KLL
     sketches that merge map-side, so a source that holds a third of all rows
-    costs its task one small sketch per input split.  Groups below
-    `min_group` documents take their language's merged sketch.
+    costs its task one small sketch per input split.  The limits of a source
+    with n documents and of its language are mixed as n to `weight`, and the
+    result exceeds the language's by its `headroom`-th part at most.
     """
     found = measures()
     by_source = stats.filter(~F.col("base_failed")).groupBy("_lang", "_source").agg(
         F.count("*").alias("_n"), *(F.kll_sketch_agg_double(m.value.cast("double")).alias(m.name) for m in found))
     by_lang = by_source.groupBy("_lang").agg(*(F.kll_merge_agg_double(m.name).alias(f"_all_{m.name}") for m in found))
 
-    def limit(m: Measure) -> Column:
-        sketch = F.when(F.col("_n") >= min_group, F.col(m.name)).otherwise(F.col(f"_all_{m.name}"))
+    def of_sketch(m: Measure, sketch: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + spread * F.greatest(high - low, F.lit(m.least))).alias(f"_max_{m.name}")
+        return high + spread * F.greatest(high - low, F.lit(m.least))
+
+    def limit(m: Measure) -> Column:
+        source, lang = of_sketch(m, m.name), of_sketch(m, f"_all_{m.name}")
+        mixed = (F.col("_n") * source + weight * lang) / (F.col("_n") + weight)
+        return F.least(mixed, (1 + headroom) * lang).alias(f"_max_{m.name}")
 
     return by_source.join(by_lang, "_lang").select("_lang", "_source", *(limit(m) for m in found))
 
 
-def judge(docs: DataFrame, carry: list[str], spread: float = 3.0, min_group: int = 200) -> DataFrame:
+def judge(docs: DataFrame, carry: list[str], spread: float = 3.0, weight: int = 200,
+          headroom: float = 0.25) -> DataFrame:
     """The columns `carry` of every row of `docs` with its counts, `base_failed` and `kept`.
 
     Reads `text`, `lang` and `source`; a carried column must not have the name
@@ -118,7 +125,7 @@ def judge(docs: DataFrame, carry: list[str], spread: float = 3.0, min_group: int
         *carry, *counts, failed.alias("base_failed"),
         F.coalesce(F.col("lang"), F.lit("")).alias("_lang"),
         F.coalesce(F.col("source"), F.lit("")).alias("_source")), "quality_rules")
-    limits = group_limits(stats, spread, min_group)
+    limits = group_limits(stats, spread, weight, headroom)
     within = F.lit(True)
     for m in measures():
         within = within & (m.value <= F.coalesce(F.col(f"_max_{m.name}"), F.lit(float("inf"))))

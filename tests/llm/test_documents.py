@@ -220,3 +220,12 @@ def test_packing_over_many_partitions_loses_nothing(spark):
 def test_shingles_of_sliced_and_null_texts():
     texts = pa.array(["skip", None, "A b c", "", "a B c d"]).slice(1)
     assert [len(s) for s in shingle_sets(texts, 2)] == [0, 2, 0, 3]
+
+
+@pytest.mark.parametrize("n", [199, 200])
+def test_a_bad_source_does_not_approve_itself(spark, n):
+    # Made-up texts: plain ones beside a source whose words are laden with symbols.
+    plain = [(f"{i} " + " ".join(f"word{j}" for j in range(40)), "en", "plain") for i in range(900)]
+    laden = [(f"{i} " + " ".join(f"#{j}$$%w" for j in range(40)), "en", "laden") for i in range(n)]
+    docs = spark.createDataFrame(plain + laden, "text string, lang string, source string").repartition(4)
+    assert {r.source: r["count"] for r in quality_rules.keep_good(docs).groupBy("source").count().collect()} == {"plain": 900}
