@@ -12,11 +12,13 @@ empty ones pays for the dearer keys: half as many segments, each with all its
 one-deletion neighbours, so that segments that differ by one element still
 meet.
 
-Sets with a key in common are compared in two passes.  The first compares each
-set with a few others per key, which joins large groups of copies at once.  The
-second compares all sets that share a key and are still in different groups.
-Both drop pairs whose shingle histograms differ too much, then verify on the
-whole sets.
+Only one document of each distinct set is keyed.  Sets with a key in common are
+compared in two passes.  The first compares each set with two others per key,
+which joins large groups of copies at once.  The second compares all sets that
+share a key and are still in different groups.  Both drop pairs whose parities
+differ too much, then verify on the whole sets.  A set's parity tells for each
+of `PARITY_BITS` places whether an odd number of its shingles falls there; two
+sets differ in at least as many shingles as their parities differ in places.
 """
 
 from __future__ import annotations
@@ -36,10 +38,12 @@ from casewright.llm.store import stored
 from casewright.sources.tables import read_table
 
 #: The size ratio between one band and the next; at least 1 / threshold.
-BAND = 1.35
-CELLS = 64
+BAND = 1.5
+PARITY_BITS = 2048
 #: Bits of the map that thins rows out before a join: 16 MB, however many rows there are.
 MAP_BITS = 1 << 27
+#: In how many orders the first pass lines up sets; a large group meets in all of them.
+ORDERS = 4
 #: Sets under one key that are compared with each other in one task.
 BLOCK = 1000
 
@@ -55,9 +59,14 @@ class Threshold:
         return size * (100 - self.percent) // self.percent
 
     def segments(self, size: int) -> tuple[int, int]:
-        """How many segments a set of this size is keyed by, and how many of them are spare."""
+        """How many segments a set of this size is keyed by, and how many of them are spare.
+
+        The spare ones make up for empty segments: as many as the smallest set
+        of a band is likely to have, and two standard deviations more.
+        """
         need = self.differ(size) + 1
-        spare = 1 + need // 20
+        empty = 1.1 * need * math.exp(-self.percent / max(1, 100 - self.percent) / BAND / 1.1)
+        spare = 1 + int(empty + 2 * math.sqrt(empty))
         return need + spare, spare
 
 
@@ -67,7 +76,7 @@ def _bounds(size: int) -> tuple[int, int]:
     return band, math.ceil(BAND ** band - 1e-9)
 
 
-def _keys(band: int, kind: int, segment: np.ndarray, content: np.ndarray) -> np.ndarray:
+def _segment_hashes(band: int, kind: int, segment: np.ndarray, content: np.ndarray) -> np.ndarray:
     return mix(content + mix(segment.astype(np.uint64) + np.uint64((band << 40) + (kind << 32))))
 
 
@@ -94,13 +103,13 @@ def segment_keys(shingles: np.ndarray, link: Threshold) -> np.ndarray:
             edges = np.searchsorted(shingles >> np.uint64(32), limits)
             full = np.flatnonzero(np.diff(edges))
             sums = np.add.reduceat(content[:edges[-1]], edges[full]) if len(full) else np.zeros(0, np.uint64)
-            out.append(_keys(at, kind, full, sums))
+            out.append(_segment_hashes(at, kind, full, sums))
             if kind:
                 owner = np.repeat(np.arange(len(full)), np.diff(edges)[full])
                 inside = content[edges[0]:edges[-1]]
-                out.append(_keys(at, kind, full[owner], sums[owner] - inside))
+                out.append(_segment_hashes(at, kind, full[owner], sums[owner] - inside))
                 empty = np.setdiff1d(np.arange(wanted), full)
-                out.append(_keys(at, kind, empty, np.zeros(len(empty), np.uint64)))
+                out.append(_segment_hashes(at, kind, empty, np.zeros(len(empty), np.uint64)))
             elif wanted - len(full) <= link.segments(size * link.percent // 100)[1]:
                 break  # enough spare segments, also beside a smaller set
     return np.unique(np.concatenate(out))
@@ -110,24 +119,27 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
 
 
+def _node(shingles: np.ndarray) -> int:
+    """One number for a whole set."""
+    return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def _parity(shingles: np.ndarray) -> bytes:
+    places = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).tobytes()
+
+
 def _sketches(docs: DataFrame, link: Threshold) -> DataFrame:
-    """Per document: its number of shingles, the hash of its set as `node`, the histogram and the keys."""
+    """Per document: its number of shingles and the hash of its set as `node`, null for an empty set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, cells, keys = [], [], [], []
-            for s in shingle_sets(batch.column(1), link.words):
-                sizes.append(len(s))
-                nodes.append(int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None)
-                cells.append(np.bincount((s & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
-                             .clip(max=255).astype(np.uint8).tobytes())
-                keys.append(segment_keys(s, link).view(np.int64))
+            found = [(len(s), _node(s) if len(s) else None) for s in shingle_sets(batch.column(1), link.words)]
+            sizes, nodes = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(cells, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "text_hash", "n_shingles", "node", "cells", "keys"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
+                names=["doc_id", "text_hash", "n_shingles", "node"])
 
-    return _texts(docs).mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, node long, cells binary, keys array<long>")
+    return _texts(docs).mapInArrow(run, "doc_id long, text_hash long, n_shingles long, node long")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -148,75 +160,83 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _with_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted batches, each after the first and the last row of the key that the one before ended with."""
-    ends: list[pa.Table] = []
-    for batch in batches:
-        if batch.num_rows:
-            table = pa.concat_tables([*ends, pa.Table.from_batches([batch])])
-            yield table
-            keys = table.column(0).to_numpy()
-            ends = [table.slice(int(np.searchsorted(keys, keys[-1])), 1), table.slice(len(keys) - 1)]
-
-
-def _candidates(shared: DataFrame, link: Threshold, everything: bool) -> DataFrame:
-    """Pairs of nodes with a common key whose sizes and histograms allow a link.
-
-    `shared` has the columns key, side, node, component, n_shingles, cells.
-    With `everything`, all pairs of different components are compared, else
-    each node with the key's first and with the one before it, which takes no
-    more memory for a key with many nodes.  Where a key was dealt out in
-    blocks, `side` tells the two blocks apart and only pairs across them are
-    compared.
+def _near(a: np.ndarray, b: np.ndarray, size: np.ndarray, parity: np.ndarray, link: Threshold) -> np.ndarray:
+    """Which pairs of rows `a` and `b` may link, by their sizes and parities."""
+    near = np.flatnonzero(100 * np.minimum(size[a], size[b]) >= link.percent * np.maximum(size[a], size[b]))
+    a, b = a[near], b[near]
+    apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+    return near[(100 + link.percent) * apart <= (100 - link.percent) * (size[a] + size[b])]
+
+
+def _parities(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+
+
+def _first_pairs(shared: DataFrame, sets: DataFrame, link: Threshold) -> DataFrame:
+    """Each node with the first of its key and with the one before it, where sizes and parities allow a link.
+
+    This covers all pairs of keys with up to three nodes.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, parity = (pa.chunked_array([batch.column(i), batch.column(i + 1)]) for i in (2, 4))
+            row = np.arange(batch.num_rows)
+            near = _near(row, row + batch.num_rows, size.to_numpy(), _parities(parity), link)
+            yield batch.select(["a", "b"]).take(pa.array(near, pa.int64()))
+
+    pairs = shared.select("node", F.explode(F.array("first", "before")).alias("other")).where("node <> other").select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    left, right = (sets.select(F.col("node").alias(c), F.col("n_shingles").alias(f"{c}_size"), F.col("parity").alias(f"{c}_parity"))
+                   for c in "ab")
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", "a_size", "b_size", "a_parity", "b_parity").mapInArrow(run, "a long, b long")
+
+
+def _candidates(shared: DataFrame, link: Threshold) -> DataFrame:
+    """Pairs of nodes of different components with a common key whose sizes and parities allow a link.
+
+    `shared` has the columns key, side, node, component, n_shingles, parity,
+    sorted by key.  Where a key was dealt out in blocks, `side` tells the two
+    blocks apart and only pairs across them are compared.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in (_whole_groups if everything else _with_ends)(batches):
+        for table in _whole_groups(batches):
             key, side, node, component, size = (table.column(i).to_numpy() for i in range(5))
-            cells = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+            parity = _parities(table.column(5))
             starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-            ends = np.append(starts[1:], len(key))
-            found: list[np.ndarray] = []
-
-            def compare(a: np.ndarray, b: np.ndarray) -> None:
-                few, many = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-                near = (100 * few >= link.percent * many) & (component[a] != component[b])
-                a, b, total = a[near], b[near], (few + many)[near]
-                apart = np.abs(cells[a] - cells[b]).sum(axis=1)
-                near = (100 + link.percent) * apart <= (100 - link.percent) * total
-                found.append(np.stack([node[a[near]], node[b[near]]]))
-
-            if everything:
-                for start, end in zip(starts.tolist(), ends.tolist()):
-                    for a in range(start, end - 1):
-                        b = np.arange(a + 1, end)
-                        b = b[side[b] != side[a]] if side[start] != side[end - 1] else b
-                        compare(np.full(len(b), a), b)
-            else:
-                row = np.arange(len(key))
-                first = np.repeat(starts, ends - starts)
-                compare(row[row > first], row[row > first] - 1)
-                compare(row[row > first + 1], first[row > first + 1])
-            pairs = np.sort(np.concatenate(found, axis=1), axis=0) if found else np.zeros((2, 0), np.int64)
-            pairs = np.unique(pairs, axis=1)
+            found = [np.zeros((2, 0), np.int64)]
+            for start, end in zip(starts.tolist(), np.append(starts[1:], len(key)).tolist()):
+                across = side[start] != side[end - 1]
+                for a in range(start, end - 1):
+                    b = np.arange(a + 1, end)
+                    b = b[(component[b] != component[a]) & ((side[b] != side[a]) | (not across))]
+                    b = b[_near(np.full(len(b), a), b, size, parity, link)]
+                    found.append(np.stack([np.full(len(b), node[a]), node[b]]))
+            pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
     return shared.mapInArrow(run, "a long, b long").distinct()
 
 
-def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose `column` is among the numbers in `wanted`'s only column, and a few others.
+def _marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """`rows` with `likely`: true where `column` is among the numbers in `wanted`'s only column, and for a few others.
 
-    Saves a following join from shuffling rows that it would drop.  The map of
+    Saves a following join from shuffling rows that it need not see.  The map of
     wanted numbers has a fixed size, so it can be broadcast; the more numbers it
-    holds, the more other rows pass.
+    holds, the more other rows are marked.
     """
     place = F.pmod(F.col(column), F.lit(MAP_BITS))
     bits = (wanted.toDF(column).select(F.bitmap_bucket_number(place).alias("_part"), F.bitmap_bit_position(place).alias("_bit"))
             .repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
     placed = rows.withColumns({"_part": F.bitmap_bucket_number(place), "_bit": F.bitmap_bit_position(place)})
-    return placed.join(F.broadcast(bits), "_part").where(F.expr(
+    return placed.join(F.broadcast(bits), "_part", "left").select(*rows.columns, F.coalesce(F.expr(
         "shiftright(cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int), "
-        "cast(_bit % 8 as int)) & 1 = 1")).select(*rows.columns)
+        "cast(_bit % 8 as int)) & 1 = 1"), F.lit(False)).alias("likely"))
+
+
+def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `column` is among the wanted numbers, and a few others."""
+    return _marked(rows, column, wanted).where("likely").drop("likely")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, link: Threshold) -> DataFrame:
@@ -235,20 +255,49 @@ def _verified(pairs: DataFrame, sets: DataFrame, link: Threshold) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
 
+def _first_texts(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The text of one document of each node."""
+    key = ["doc_id", "text_hash"]
+    texts, nodes = (rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1 << 63))) for rows in (texts, nodes))
+    return texts.join(nodes.select(*key), key).dropDuplicates(key).select("text")
+
+
+def _keys(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, link: Threshold) -> DataFrame:
+    """The keys of each distinct set: (key, node).
+
+    Texts that have no copies are keyed where they are read; only the others
+    are shuffled, to find the one that stands for its set.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                found = [(_node(s), segment_keys(s, link)) for s in shingle_sets(batch.column(0).slice(at, 200), link.words) if len(s)]
+                if found:
+                    nodes, keys = zip(*found)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(nodes, [len(k) for k in keys]))],
+                        names=["key", "node"])
+
+    copied = _likely(sketches.select("node", "text_hash").where("node is not null"), "node", nodes.where("copies > 1").select("node"))
+    texts = _marked(_texts(docs), "text_hash", copied.select("text_hash"))
+    first = texts.where("not likely").select("text").unionByName(_first_texts(texts.where("likely"), nodes))
+    return first.mapInArrow(run, "key long, node long")
+
+
 def _sets(docs: DataFrame, nodes: DataFrame, link: Threshold) -> DataFrame:
-    """The whole shingle sets of some nodes, read from one document of each."""
+    """The whole shingle sets of some nodes with their sizes and parities."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                found = [s.view(np.int64) for s in shingle_sets(part.column(1), link.words)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))],
-                                                 names=["node", "shingles"])
+                found = [*shingle_sets(batch.column(0).slice(at, 500), link.words)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_node(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int64()),
+                     pa.array([_parity(s) for s in found], pa.binary()),
+                     pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
+                    names=["node", "n_shingles", "parity", "shingles"])
 
-    texts, nodes = (rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1 << 63))) for rows in (_texts(docs), nodes))
-    key = ["doc_id", "text_hash"]
-    texts = _likely(texts, "text_hash", nodes.select("text_hash")).join(nodes, key).dropDuplicates(key)
-    return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
+    texts = _likely(_texts(docs), "text_hash", nodes.select("text_hash"))
+    return _first_texts(texts, nodes).mapInArrow(run, "node long, n_shingles long, parity binary, shingles array<long>")
 
 
 def _in_blocks(shared: DataFrame) -> DataFrame:
@@ -275,35 +324,33 @@ def _in_blocks(shared: DataFrame) -> DataFrame:
             .drop("_row", "_start", "_end", "_other"))
 
 
-def _grouped(docs: DataFrame, link: Threshold) -> DataFrame:
-    """doc_id, text_hash and n_shingles of every row, with a node of its group as `component` (null: empty set)."""
+def _grouped(docs: DataFrame, link: Threshold) -> tuple[DataFrame, DataFrame]:
+    """doc_id, text_hash, n_shingles and node (null: empty set) of every row, and the component of each node with links."""
     sketches = stored(_sketches(docs, link), "jaccard")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
-    nodes = sketches.where("node is not null").groupBy("node")
-    keyed = nodes.agg(F.any_value("keys").alias("keys"))
-    shared = stored(keyed.select(F.explode("keys").alias("key"), "node").withColumn(
-        "n", F.count("*").over(Window.partitionBy("key"))).where("n > 1"), "jaccard")
-    known = stored(nodes.agg(first.alias("first"), F.any_value("n_shingles").alias("n_shingles"),
-                             F.any_value("cells").alias("cells"))
-                   .join(shared.select("node").distinct(), "node", "left_semi")
-                   .select("node", "first.doc_id", "first.text_hash", "n_shingles", "cells"), "jaccard")
-    sets = stored(_sets(docs, known.select("node", "doc_id", "text_hash"), link), "jaccard")
-    columns = ["key", "side", "node", "component", "n_shingles", "cells"]
-
-    some = shared.join(known, "node").withColumns({"component": F.col("node"), "side": F.lit(0)})
-    tried = stored(_candidates(some.select(*columns).repartition("key").sortWithinPartitions(
-        "key", F.xxhash64("node", "key")), link, everything=False), "jaccard")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    nodes = stored(sketches.where("node is not null").groupBy("node").agg(first, F.count("*").alias("copies")).select(
+        "node", "first.doc_id", "first.text_hash", "copies"), "jaccard")
+    dealt = Window.partitionBy("key").orderBy(F.xxhash64("node", F.pmod("key", F.lit(ORDERS))))
+    whole = dealt.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = stored(_keys(docs, sketches, nodes, link).withColumns({
+        "n": F.count("*").over(whole), "first": F.first("node").over(whole),
+        "before": F.coalesce(F.lag("node").over(dealt), "node")}).where("n > 1"), "jaccard")
+    sets = stored(_sets(docs, nodes.join(shared.select("node").distinct(), "node", "left_semi"), link), "jaccard")
+
+    tried = stored(_first_pairs(shared, sets, link), "jaccard")
     groups = connected_components(_verified(tried, sets, link))
 
-    apart = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = _in_blocks(apart).join(known, "node").select(*columns)
-    untried = stored(_candidates(rest.repartition("key").sortWithinPartitions("key", "side"), link, everything=True).join(
+    apart = shared.where("n > 3").select("key", "node", "n").join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    rest = _in_blocks(apart).join(sets.drop("shingles"), "node").select("key", "side", "node", "component", "n_shingles", "parity")
+    untried = stored(_candidates(rest.repartition("key").sortWithinPartitions("key", "side"), link).join(
         tried, ["a", "b"], "left_anti"), "jaccard")
     links = _verified(untried, sets, link).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    groups = connected_components(links)
+    return sketches, connected_components(links)
+
 
-    return sketches.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")).drop("node")
+def _with_components(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -318,7 +365,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     group.  Repeated rows each give a row; documents without an id take part
     but never name a group that has others.
     """
-    members = _grouped(docs, Threshold(words, percent))
+    members = _with_components(*_grouped(docs, Threshold(words, percent)))
     names = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return members.join(names, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -330,18 +377,23 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Of repeated rows one stays.  Texts without words link with nothing and
     all stay.  Columns keep their names and values.
     """
-    key = ["_key_id", "_key_text"]
-    keys = {"_key_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)), "_key_text": F.xxhash64("text")}
-    members = stored(_grouped(docs, Threshold(words, percent)), "jaccard")
+    sketches, groups = _grouped(docs, Threshold(words, percent))
+    groups = stored(groups, "jaccard")
+    id_or_least = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
-    stay = members.where("component is not null").groupBy("component").agg(first).select("first.*").select(
-        F.coalesce("doc_id", F.lit(-1 << 63)).alias("_key_id"), F.col("text_hash").alias("_key_text"), F.lit(True).alias("_one"))
-    empty = members.where("component is null").select(
-        F.coalesce("doc_id", F.lit(-1 << 63)).alias("_key_id"), F.col("text_hash").alias("_key_text"),
-        F.lit(False).alias("_one")).distinct()
-    found = docs.withColumns(keys).join(stay.unionByName(empty), key).withColumn(
-        "_row", F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
-    return found.where("_row = 1 or not _one").select(*(F.col(f"`{c}`") for c in docs.columns))
+    per_set = stored(sketches.where("node is not null").groupBy("node").agg(first, F.count("*").alias("copies")), "jaccard")
+    stay = _with_components(per_set, groups).groupBy("component").agg(F.min("first").alias("first")).select("first.*").select(
+        id_or_least, "text_hash", F.lit(True).alias("one"))
+    empty = sketches.where("node is null").select(id_or_least, "text_hash", F.lit(False).alias("one")).distinct()
+
+    several = per_set.where("copies > 1").select("node").unionByName(groups.select("node"))
+    doubtful = _likely(sketches.where("node is not null").select("node", "text_hash"), "node", several).select("text_hash")
+    rows = _marked(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), id_or_least,
+                               F.xxhash64("text").alias("text_hash")), "text_hash", doubtful)
+    key = ["id", "text_hash"]
+    found = rows.where("likely").join(stay.unionByName(empty), key).withColumn(
+        "place", F.row_number().over(Window.partitionBy(*key).orderBy(*key))).where("place = 1 or not one")
+    return rows.where("not likely").select("row.*").union(found.select("row.*"))
 
 
 def run_link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

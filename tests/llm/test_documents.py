@@ -104,32 +104,33 @@ def test_jaccard_groups_equal_brute_force(spark, words, percent):
     assert got == brute_groups(rows, words, percent)
 
 
-def test_first_comparison_holds_a_batch_of_a_common_key():
-    """Pairs come out while the key's rows are still coming in, and none is lost between batches."""
-    read = []
-
-    class Rows:
-        def mapInArrow(self, run, schema):
-            self.run = run
-            return self
-
-        def distinct(self):
-            return self.run
-
-    def batches():
-        for at in range(0, 60, 6):
-            read.append(at)
-            node = pa.array(range(at, at + 6), pa.int64())
-            same = [pa.array([x] * 6, pa.int64()) for x in (7, 0, 50)]
-            yield pa.RecordBatch.from_arrays([same[0], same[1], node, node, same[2], pa.array([bytes(64)] * 6)],
-                                             names=["key", "side", "node", "component", "n_shingles", "cells"])
-
-    found = jaccard_join._candidates(Rows(), jaccard_join.Threshold(5, 80), everything=False)(batches())
-    pairs = {*zip(*next(found).to_pydict().values())}
-    assert len(read) == 1
-    for batch in found:
-        pairs |= {*zip(*batch.to_pydict().values())}
-    assert pairs == {(i - 1, i) for i in range(1, 60)} | {(0, i) for i in range(1, 60)}
+def test_first_comparison_pairs_each_set_with_two_others_of_a_common_key(spark):
+    """However many sets share a key, pairs grow with the sets and tie all of them together."""
+    sets = spark.range(300).select(F.col("id").alias("node"), F.lit(50).cast("long").alias("n_shingles"),
+                                   F.lit(bytes(jaccard_join.PARITY_BITS // 8)).alias("parity"))
+    shared = sets.select("node", F.lit(0).cast("long").alias("first"), F.greatest(F.lit(0), F.col("node") - 1).alias("before"))
+    pairs = jaccard_join._first_pairs(shared, sets, jaccard_join.Threshold(5, 80))
+    assert {tuple(r) for r in pairs.collect()} == {(i - 1, i) for i in range(1, 300)} | {(0, i) for i in range(1, 300)}
+
+
+def test_sets_that_link_pass_the_parity_test():
+    rng = np.random.default_rng(3)
+    link = jaccard_join.Threshold(5, 80)
+    for size in (9, 100, 3000):
+        base = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        edited = base.copy()
+        edited[:size // 9] = rng.integers(0, 1 << 63, size // 9)  # 8 of 10 shared, at the threshold
+        other = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        parity = jaccard_join._parities(pa.array([jaccard_join._parity(s) for s in (base, edited, other)]))
+        near = jaccard_join._near(np.array([0, 0]), np.array([1, 2]), np.full(3, size), parity, link)
+        assert near.tolist() == [0]
+
+
+def test_rows_with_any_column_names_keep_their_values(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text, 5, "a", "b", 0.5), (2, text, 6, "c", "d", 0.6), (3, "another text", 7, "e", "f", 0.7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int, _key_id string, _key_text string, likely double")
+    assert {tuple(r) for r in jaccard_join.drop_near_copies(docs).collect()} == {rows[0], rows[2]}
 
 
 def test_common_keys_are_copied_only_for_other_groups(spark, monkeypatch):
