@@ -143,3 +143,12 @@ def test_later_parts_begin_with_the_system_messages(spark):
         (2, 2): [("Alone", True)]}
     for r in rows:
         assert [r.text[s.start:s.end] for s in r.train_spans] == [m.content for m in r.messages if m.train]
+
+
+def test_quotes_inside_unquoted_values_hide_no_text():
+    """Made-up markup: an apostrophe in a value, and a page of tags that never end."""
+    model = html_text.fit(html_text.LABELLED_PAGES)
+    page = "<article><p title=don't>Hello there</p><p data-x=\"a>b\" id='c'>it's fine</p><p>Last</p></article>"
+    assert html_text.main_text(page, model) == "Hello there it's fine Last"
+    assert len(html_text.parse("<p>text" + "<a " * 300_000)) == 2
+    assert len(html_text.parse("<p>text" + "<!x " * 300_000)) == 2
