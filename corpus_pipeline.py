@@ -32,7 +32,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     The fold that evaluations hold out is not learned from.
     """
     model = train(spark, tables_dir, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 != 2)
-    return score_texts(docs, model, docs.columns).where(F.col("score") < PREDICT_AT).drop("score")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    return score_texts(rows, model, ["row"]).where(F.col("score") < PREDICT_AT).select("row.*")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
