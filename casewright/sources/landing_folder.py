@@ -7,10 +7,17 @@ running text `<name>.raw.txt` and its coverage table `<name>.table.txt`.
 
 from __future__ import annotations
 
+import os
+import stat
+from collections.abc import Iterator
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.sources.outputs import store_aside
+
 #: The file endings of each kind of text.
 ENDINGS = {"xml": ".xml", "raw": ".raw.txt", "table_text": ".table.txt"}
 
@@ -22,20 +29,55 @@ def _qualified(spark: SparkSession, folder: str):
     return files, files.makeQualified(path)
 
 
-def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_path, modified, size_bytes) of every file at any depth: empty, hidden and temporary ones too.
-
-    Spark's file sources skip such files, so the file system itself is asked.
-    Only names, times and sizes pass through the Spark driver, as in any listing.
-    """
-    files, root = _qualified(spark, folder)
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each folder: path, modified in milliseconds, and size, null for a folder."""
+    for batch in batches:
+        for folder in batch.column(0).to_pylist():
+            paths, times, sizes = [], [], []
+            with os.scandir(folder) as entries:
+                for entry in entries:
+                    try:
+                        found = entry.stat()
+                    except FileNotFoundError:  # moved away since, or a link to nothing
+                        continue
+                    paths.append(entry.path)
+                    times.append(found.st_mtime_ns // 1_000_000)
+                    sizes.append(None if stat.S_ISDIR(found.st_mode) else found.st_size)
+            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.binary()), pa.array(times, pa.int64()), pa.array(sizes, pa.int64())],
+                                             names=["path", "modified", "size_bytes"])
+
+
+def _mounted_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files below a folder that all machines have mounted.  Tasks list its folders, one level after the other."""
+    tasks, levels = spark.sparkContext.defaultParallelism, []
+    folders = spark.createDataFrame([(os.fsencode(root),)], "path binary")
+    while not levels or not folders.isEmpty():
+        found = folders.repartition(tasks).mapInArrow(_list_folders, "path binary, modified long, size_bytes long")
+        levels.append(store_aside(found, "file_inventory", "level"))
+        folders = levels[-1].where("size_bytes is null").select("path")
+    path = F.concat(F.lit("file:"), F.make_valid_utf8(F.col("path").cast("string")))
+    return reduce(DataFrame.unionByName, levels).where("size_bytes is not null").select(path.alias("file_path"), "modified", "size_bytes")
+
+
+def _remote_files(spark: SparkSession, files, root) -> DataFrame:
+    """The files below a folder of any other file system, whose client runs on the Spark driver."""
     found, listing = [], files.listFiles(root, True)
     while listing.hasNext():
         file = listing.next()
         found.append((file.getPath().toString(), file.getModificationTime(), file.getLen()))
     columns = list(zip(*found)) or [()] * 3
     types = {"file_path": pa.string(), "modified": pa.int64(), "size_bytes": pa.int64()}
-    rows = spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types)))
+    return spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types)))
+
+
+def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_path, modified, size_bytes) of every file at any depth: empty, hidden and temporary ones too.
+
+    Spark's file sources skip such files, so the file system itself is asked.
+    """
+    files, root = _qualified(spark, folder)
+    uri = root.toUri()
+    rows = _mounted_files(spark, uri.getPath()) if uri.getScheme() == "file" else _remote_files(spark, files, root)
     return rows.withColumn("modified", F.timestamp_millis("modified").cast("timestamp_ntz"))
 
 

@@ -34,6 +34,17 @@ def test_inventory_lists_every_file(spark, scratch_dir):
     assert file_inventory(spark, os.path.join(scratch_dir, "none")).count() == 0
 
 
+def test_inventory_is_a_stored_table_of_all_names(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "sums")
+    os.makedirs(os.path.join(folder, "a", "b", "c"))
+    for name in ("a/b/c/.x.crc", "a/é 1%.xml"):
+        open(os.path.join(folder, name), "w").close()
+    os.symlink(os.path.join(folder, "gone"), os.path.join(folder, "a", "link"))
+    files = file_inventory(spark, folder)
+    assert files.inputFiles()
+    assert {r[0] for r in files.select(relative_path(spark, folder)).collect()} == {"/a/b/c/.x.crc", "/a/é 1%.xml"}
+
+
 def test_documents_come_back_unchanged(spark, scratch_dir):
     documents, halves = landing_documents(spark, written(scratch_dir))
     assert {tuple(r) for r in documents.collect()} == {
