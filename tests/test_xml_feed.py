@@ -306,3 +306,12 @@ def test_verdicts_are_stored_and_only_accepted_files_enter_the_ledger(spark, odd
     recorded = {r.filename for r in spark.read.parquet(f"{root}/ledger").collect()}
     accepted = {r.file_path.split("/")[-1] for r in checked.where("ok").collect()}
     assert recorded and recorded <= accepted
+
+
+def python_steps(rows):
+    """The steps of a plan that run in Python, each once."""
+    return re.findall(r"\b(?:BatchEvalPython|ArrowEvalPython|MapInArrow)\b", rows._jdf.queryExecution().sparkPlan().toString())
+
+
+def test_codes_are_read_from_few_files_at_a_time(spark, odd_dir):
+    assert python_steps(X.run_xml_procedure_codes(spark, odd_dir)) == ["BatchEvalPython"]
