@@ -315,3 +315,7 @@ def python_steps(rows):
 
 def test_codes_are_read_from_few_files_at_a_time(spark, odd_dir):
     assert python_steps(X.run_xml_procedure_codes(spark, odd_dir)) == ["BatchEvalPython"]
+
+
+def test_followups_are_read_from_few_files_at_a_time(spark, odd_dir):
+    assert python_steps(X.run_xml_followup(spark, odd_dir)) == ["BatchEvalPython"]
