@@ -75,6 +75,14 @@ def test_a_source_with_its_own_style_keeps_its_texts(spark):
     assert {r.doc_id for r in docs.select("doc_id").subtract(quality_rules.keep_good(docs).select("doc_id")).collect()} == {2000}
 
 
+def test_good_documents_are_not_stored_a_second_time(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(40)), "en", "s") for i in range(50)],
+                                 "doc_id long, text string, lang string, source string")
+    good = quality_rules.keep_good(docs)
+    limits = spark.read.parquet(*good.inputFiles())
+    assert limits.count() == 1 and not {"text", "_own_1"} & set(limits.columns) and good.count() == 50
+
+
 def brute_groups(rows, words, percent):
     def shingles(text):
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
