@@ -20,6 +20,8 @@ from casewright.sources.outputs import store_aside
 
 #: The file endings of each kind of text.
 ENDINGS = {"xml": ".xml", "raw": ".raw.txt", "table_text": ".table.txt"}
+#: File contents that a task hands on at a time, or a single larger file.
+BATCH_BYTES = 4_000_000
 
 
 def _qualified(spark: SparkSession, folder: str):
@@ -56,7 +58,7 @@ def _mounted_files(spark: SparkSession, root: str) -> DataFrame:
         levels.append(store_aside(found, "file_inventory", "level"))
         folders = levels[-1].where("size_bytes is null").select("path")
     path = F.concat(F.lit("file:"), F.make_valid_utf8(F.col("path").cast("string")))
-    return reduce(DataFrame.unionByName, levels).where("size_bytes is not null").select(path.alias("file_path"), "modified", "size_bytes")
+    return reduce(DataFrame.unionByName, levels).where("size_bytes is not null").select(path.alias("file_path"), "modified", "size_bytes", "path")
 
 
 def _remote_files(spark: SparkSession, files, root) -> DataFrame:
@@ -70,15 +72,20 @@ def _remote_files(spark: SparkSession, files, root) -> DataFrame:
     return spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types)))
 
 
+def _inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of `file_inventory`, and for mounted folders `path`, the bytes by which a task opens the file."""
+    files, root = _qualified(spark, folder)
+    uri = root.toUri()
+    rows = _mounted_files(spark, uri.getPath()) if uri.getScheme() == "file" else _remote_files(spark, files, root)
+    return rows.withColumn("modified", F.timestamp_millis("modified").cast("timestamp_ntz"))
+
+
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """(file_path, modified, size_bytes) of every file at any depth: empty, hidden and temporary ones too.
 
     Spark's file sources skip such files, so the file system itself is asked.
     """
-    files, root = _qualified(spark, folder)
-    uri = root.toUri()
-    rows = _mounted_files(spark, uri.getPath()) if uri.getScheme() == "file" else _remote_files(spark, files, root)
-    return rows.withColumn("modified", F.timestamp_millis("modified").cast("timestamp_ntz"))
+    return _inventory(spark, folder).drop("path")
 
 
 def relative_path(spark: SparkSession, folder: str, path: str = "file_path", encoded: bool = False) -> Column:
@@ -88,12 +95,40 @@ def relative_path(spark: SparkSession, folder: str, path: str = "file_path", enc
     return F.url_decode(below) if encoded else below
 
 
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the path of a file, by what the file holds."""
+    for batch in batches:
+        start, contents, size = 0, [], 0
+        for i, path in enumerate(batch.column(batch.num_columns - 1).to_pylist(), 1):
+            with open(path, "rb") as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= BATCH_BYTES or i == batch.num_rows:
+                others = batch.slice(start, i - start).columns[:-1]
+                yield pa.RecordBatch.from_arrays([*others, pa.array(contents, pa.binary())], names=["file_path", "modified", "content"])
+                start, contents, size = i, [], 0
+
+
+def _contents(spark: SparkSession, folder: str, inventory: DataFrame, ending: str) -> DataFrame:
+    """(file_path, modified, content) of the files with this ending that aren't empty or hidden.
+
+    Tasks open the files of a mounted folder by the inventory.  Spark's own
+    source would list the folder again on the Spark driver.
+    """
+    if "path" in inventory.columns:
+        hidden = relative_path(spark, folder).rlike(r"/(\.|_[^/=]*(/|$))")
+        files = inventory.where((F.col("size_bytes") > 0) & F.col("file_path").endswith(ending) & ~hidden)
+        return files.select("file_path", "modified", "path").repartition(4 * spark.sparkContext.defaultParallelism).mapInArrow(
+            _read_files, "file_path string, modified timestamp_ntz, content binary")
+    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*" + ending).load(folder)
+    return scanned.where("length > 0").select(
+        F.col("path").alias("file_path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified"), "content")
+
+
 def _texts(spark: SparkSession, folder: str, inventory: DataFrame, kind: str, encoded: bool) -> DataFrame:
     """(file_path, modified, text) of the files of one kind, texts unchanged, without the ending in report paths."""
-    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", "*" + ENDINGS[kind]).load(folder).where("length > 0")
-    read = scanned.select(F.col("path").alias("file_path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
-                          F.make_valid_utf8(F.col("content").cast("string")).alias(kind))
+    read = _contents(spark, folder, inventory, ENDINGS[kind]).select(
+        "file_path", "modified", F.make_valid_utf8(F.col("content").cast("string")).alias(kind))
     name = F.substring_index("file_path", "/", -1)
     empty = inventory.where((F.col("size_bytes") == 0) & name.endswith(ENDINGS[kind]) & ~name.rlike("^[._]")).select(
         "file_path", "modified", F.lit("").alias(kind))
@@ -114,7 +149,7 @@ def landing_documents(spark: SparkSession, folder: str, encoded: bool = False) -
     The second table has file_path, modified and `missing`, the absent part; it
     is found from the names alone.
     """
-    inventory = file_inventory(spark, folder)
+    inventory = _inventory(spark, folder)
     none = F.lit(None).cast("string")
     xml, raw, table = (_texts(spark, folder, inventory, kind, encoded) for kind in ENDINGS)
     both = raw.join(table.withColumnRenamed("modified", "_modified"), "file_path")

@@ -53,6 +53,16 @@ def test_documents_come_back_unchanged(spark, scratch_dir):
     assert {tuple(r) for r in halves.collect()} == {("/b/half.pdf", at(5), "table_text"), ("/b/other.pdf", at(6), "raw")}
 
 
+def test_tasks_read_the_files_by_the_inventory(spark, scratch_dir):
+    folder = written(scratch_dir)
+    os.makedirs(os.path.join(folder, ".unfinished"))
+    with open(os.path.join(folder, ".unfinished", "x.xml"), "w") as file:
+        file.write("<root>")
+    documents, _ = landing_documents(spark, folder)
+    assert documents.inputFiles() and not any(folder in path for path in documents.inputFiles())
+    assert documents.where("feed = 'xml'").count() == 3
+
+
 def test_audit_takes_the_furthest_stage_of_a_name(spark):
     files = spark.createDataFrame([(p, at(0), 0) for p in ("/a/X.xml", "/b/x.xml", "/a/y.xml", "/a/z.xml")],
                                   "file_path string, modified timestamp_ntz, size_bytes long")
