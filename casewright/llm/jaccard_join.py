@@ -240,18 +240,21 @@ def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, link: Threshold) -> DataFrame:
-    """The pairs whose whole sets link."""
+    """The pairs whose whole sets link.
+
+    Texts travel and are cut into shingles again where they meet: a text takes
+    half the space of its set.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = a.values.to_numpy(), b.values.to_numpy()
+            for a, b in zip(*(shingle_sets(batch.column(i), link.words) for i in (2, 3))):
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * both >= link.percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     sets = _likely(sets, "node", pairs.select(F.explode(F.array("a", "b"))))
-    left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
+    left, right = (sets.select(F.col("node").alias(c), F.col("text").alias(f"of_{c}")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
 
@@ -285,19 +288,19 @@ def _keys(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, link: Threshol
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, link: Threshold) -> DataFrame:
-    """The whole shingle sets of some nodes with their sizes and parities."""
+    """Some nodes with the sizes and parities of their sets, and a text that has this set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                found = [*shingle_sets(batch.column(0).slice(at, 500), link.words)]
+                texts = batch.column(0).slice(at, 500)
+                found = [*shingle_sets(texts, link.words)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_node(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int64()),
-                     pa.array([_parity(s) for s in found], pa.binary()),
-                     pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
-                    names=["node", "n_shingles", "parity", "shingles"])
+                     pa.array([_parity(s) for s in found], pa.binary()), texts],
+                    names=["node", "n_shingles", "parity", "text"])
 
     texts = _likely(_texts(docs), "text_hash", nodes.select("text_hash"))
-    return _first_texts(texts, nodes).mapInArrow(run, "node long, n_shingles long, parity binary, shingles array<long>")
+    return _first_texts(texts, nodes).mapInArrow(run, "node long, n_shingles long, parity binary, text string")
 
 
 def _in_blocks(shared: DataFrame) -> DataFrame:
@@ -342,7 +345,7 @@ def _grouped(docs: DataFrame, link: Threshold) -> tuple[DataFrame, DataFrame]:
 
     apart = shared.where("n > 3").select("key", "node", "n").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    rest = _in_blocks(apart).join(sets.drop("shingles"), "node").select("key", "side", "node", "component", "n_shingles", "parity")
+    rest = _in_blocks(apart).join(sets.drop("text"), "node").select("key", "side", "node", "component", "n_shingles", "parity")
     untried = stored(_candidates(rest.repartition("key").sortWithinPartitions("key", "side"), link).join(
         tried, ["a", "b"], "left_anti"), "jaccard")
     links = _verified(untried, sets, link).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))

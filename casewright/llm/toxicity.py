@@ -16,7 +16,6 @@ insult and all words of the other texts as harmless.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -36,6 +35,8 @@ PREDICT_AT = 0.3
 #: Labelled texts of each class that the machine is fitted on.
 MAX_LABELLED = 2500
 LANDMARKS = 400
+#: Words whose subsequences are held at a time, some two kilobytes for each.
+BLOCK = 1000
 #: The weight of all margin errors against the size of the weights.
 MARGIN_COST = 5000
 #: One clean text wrongly taken for toxic counts as much as so many missed ones.
@@ -97,12 +98,12 @@ class ToxicityModel:
     slope: float
     middle: float
 
-    def decisions(self, words: list[str], block: int = 20_000) -> np.ndarray:
+    def decisions(self, words: list[str]) -> np.ndarray:
         out = np.zeros(len(words))
-        for at in range(0, len(words), block):
-            part = words[at:at + block]
+        for at in range(0, len(words), BLOCK):
+            part = words[at:at + BLOCK]
             row, cell, weight = subsequences(part)
-            out[at:at + block] = np.bincount(row, weight * self.table[cell], len(part))
+            out[at:at + BLOCK] = np.bincount(row, weight * self.table[cell], len(part))
         return out
 
     def score(self, decision: float) -> float:
@@ -120,16 +121,18 @@ def _machine(positive: list[str], negative: list[str], landmarks: list[str], rou
     size = 1 << TABLE_BITS
 
     def kernel(words: list[str]) -> np.ndarray:
-        row, cell, weight = subsequences(words)
-        used = slot[cell] >= 0
         out = np.zeros((len(words), len(landmarks)))
-        order = np.argsort(row[used], kind="stable")
-        row, at, weight = row[used][order], slot[cell[used]][order], weight[used][order].astype(np.float32)
-        ends = np.searchsorted(row, np.arange(len(words) + 1))
-        for i in range(len(words)):
-            a, b = ends[i], ends[i + 1]
-            if b > a:
-                out[i] = weight[a:b] @ dense[at[a:b]]
+        for first in range(0, len(words), BLOCK):
+            part = words[first:first + BLOCK]
+            row, cell, weight = subsequences(part)
+            used = slot[cell] >= 0
+            order = np.argsort(row[used], kind="stable")
+            row, at, weight = row[used][order], slot[cell[used]][order], weight[used][order].astype(np.float32)
+            ends = np.searchsorted(row, np.arange(len(part) + 1))
+            for i in range(len(part)):
+                a, b = ends[i], ends[i + 1]
+                if b > a:
+                    out[first + i] = weight[a:b] @ dense[at[a:b]]
         return out
 
     row, cell, weight = subsequences(landmarks)
@@ -141,8 +144,8 @@ def _machine(positive: list[str], negative: list[str], landmarks: list[str], rou
     values, vectors = np.linalg.eigh((dense.T @ dense).astype(float))
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    x = np.vstack([kernel(positive), kernel(negative)]) @ whiten
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.ones((len(positive) + len(negative), whiten.shape[1] + 1))
+    x[:, :-1] = kernel([*positive, *negative]) @ whiten
     y = np.repeat([1.0, -1.0], [len(positive), len(negative)])
     cost = np.repeat([1 / len(positive), 3 / len(negative)], [len(positive), len(negative)]) * MARGIN_COST
     w = np.zeros(x.shape[1])
@@ -154,7 +157,9 @@ def _machine(positive: list[str], negative: list[str], landmarks: list[str], rou
             break
         w = new
     table = np.zeros(size)
-    table[cells] = dense @ (whiten @ w[:-1])
+    weights = whiten @ w[:-1]
+    for at in range(0, len(cells), BLOCK):
+        table[cells[at:at + BLOCK]] = dense[at:at + BLOCK] @ weights
     return table
 
 
@@ -164,32 +169,40 @@ def fit(texts: Iterable[tuple[Iterable[str], int]], landmarks: int = LANDMARKS,
     Without texts of both labels no word can be told apart, and every score
     is 0.
     """
-    texts = [(sorted(words), label) for words, label in texts]
-    toxic, clean = ([words for words, label in texts if label == wanted] for wanted in (1, 0))
-    if not toxic or not clean:
+    number: dict[str, int] = {}
+    groups: dict[int, list[np.ndarray]] = {1: [], 0: []}
+    for words, label in texts:
+        groups.setdefault(label, []).append(np.array([number.setdefault(w, len(number)) for w in words], np.int32))
+    if not groups[1] or not groups[0]:
         return ToxicityModel(np.zeros(1 << TABLE_BITS), 1.0, 30.0)
-    in_toxic, in_clean = (Counter(w for words in group for w in words) for group in (toxic, clean))
-    harmless = sorted(in_clean)
-    suspects = [[w for w in words if w not in in_clean] for words in toxic]
-    names = sorted({w for words in suspects for w in words})
-    number = {w: i for i, w in enumerate(names)}
+    # From here on a text is the sorted numbers of its words, which are counted in alphabetical order.
+    vocabulary = sorted(number)
+    place = np.empty(len(number), np.int32)
+    place[[number[w] for w in vocabulary]] = np.arange(len(number))
+    del number
+    toxic, clean = ([np.sort(place[words]) for words in groups.pop(label)] for label in (1, 0))
+    in_toxic, in_clean = (np.bincount(np.concatenate(group), minlength=len(vocabulary)) for group in (toxic, clean))
+    suspects = [words[in_clean[words] == 0] for words in toxic]
+    unknown, known = np.flatnonzero(in_clean == 0), np.flatnonzero(in_clean)
+    names, harmless = ([vocabulary[i] for i in found] for found in (unknown, known))
     # A word that many toxic texts and no other text hold is suspicious in itself.
-    spread = 0.5 * np.log([in_toxic[w] for w in names])
+    spread = 0.5 * np.log(in_toxic[unknown])
 
-    def shares(counts: Counter) -> np.ndarray:
+    def shares(counts: np.ndarray) -> np.ndarray:
         """How often each subsequence occurs, as a share of all."""
-        words, found = list(counts), np.ones(1 << TABLE_BITS)
-        for at in range(0, len(words), 20_000):
-            part = words[at:at + 20_000]
-            row, cell, _ = subsequences(part)
-            found += np.bincount(cell, np.array([counts[w] for w in part])[row], len(found))
+        words, found = np.flatnonzero(counts), np.ones(1 << TABLE_BITS)
+        for at in range(0, len(words), BLOCK):
+            part = words[at:at + BLOCK]
+            row, cell, _ = subsequences([vocabulary[i] for i in part])
+            np.add.at(found, cell, counts[part][row])
         return found / found.sum()
 
     model = ToxicityModel(np.log(shares(in_toxic) / shares(in_clean)).clip(0), 1.0, 0.0)
+    decisions = np.zeros(len(vocabulary))
     rng = np.random.default_rng(7)
     for _ in range(rounds):
-        decisions = model.decisions(names) + spread
-        insults = sorted({max(words, key=lambda w: decisions[number[w]]) for words in suspects if words})
+        decisions[unknown] = model.decisions(names) + spread
+        insults = [vocabulary[i] for i in sorted({words[decisions[words].argmax()] for words in suspects if len(words)})]
         if not insults:
             break
         hardest = [harmless[i] for i in np.argsort(-model.decisions(harmless), kind="stable")[:3000]]
@@ -197,8 +210,8 @@ def fit(texts: Iterable[tuple[Iterable[str], int]], landmarks: int = LANDMARKS,
         half = landmarks // 2
         marks = [*(insults[i] for i in rng.permutation(len(insults))[:half]), *hardest[:half]]
         model.table = _machine(insults, [*hardest, *others], sorted(set(marks)))
-    known = {w: d for words in (names, harmless) for w, d in zip(words, model.decisions(words).tolist())}
-    tops = [[max((known[w] for w in words), default=-1.0) for words in group] for group in (toxic, clean)]
+    decisions[unknown], decisions[known] = model.decisions(names), model.decisions(harmless)
+    tops = [[decisions[words].max() if len(words) else -1.0 for words in group] for group in (toxic, clean)]
     hits, alarms = (np.sort(group) for group in tops)
     limits = np.unique(np.concatenate(tops))
     limits = (limits[1:] + limits[:-1]) / 2 if len(limits) > 1 else limits
@@ -211,7 +224,7 @@ def fit(texts: Iterable[tuple[Iterable[str], int]], landmarks: int = LANDMARKS,
     return model
 
 
-def labelled_words(docs: DataFrame, labels: DataFrame, per_class: int = MAX_LABELLED) -> list[tuple[set[str], int]]:
+def labelled_words(docs: DataFrame, labels: DataFrame, per_class: int = MAX_LABELLED) -> Iterator[tuple[set[str], int]]:
     """The distinct words of at most `per_class` labelled texts of each class.
 
     `labels` holds `doc_id` and `toxic`; a document with differing labels is
@@ -224,7 +237,7 @@ def labelled_words(docs: DataFrame, labels: DataFrame, per_class: int = MAX_LABE
         known.where("toxic = 0").orderBy(order, "doc_id").limit(per_class)).select("doc_id", "toxic")
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select("toxic", F.array_distinct(F.split(F.lower("text"), r"\s+")).alias("words")))
-    return [(words_of(" ".join(r.words or [])), r.toxic) for r in found.toLocalIterator()]
+    return ((words_of(" ".join(r.words or [])), r.toxic) for r in found.toLocalIterator())
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, carry: list[str]) -> DataFrame:

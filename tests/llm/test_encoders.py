@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -117,6 +118,16 @@ def test_toxicity_finds_inflected_insults_on_held_out_texts(spark):
     assert toxicity.fit([]).score(0.0) < 0.01
 
 
+def test_toxicity_is_learned_from_a_few_words_at_a_time():
+    """The words are made up."""
+    texts = [([f"{'grz' if i % 2 else 'lu'}{i}x{j}" for j in range(500)], i % 2) for i in range(80)]
+    tracemalloc.start()
+    toxicity.fit(texts, landmarks=20, rounds=1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100e6
+
+
 def test_every_speaker_takes_the_assistants_place(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Ho"), (1, 2, "bob", "Ho"), (1, 3, None, None),
              (1, 70, "ann", "Late"), (2, 0, "system", "alone"), (None, 1, "eve", "x"), (None, None, "eve", "y")]
