@@ -17,8 +17,9 @@ compared in two passes.  The first compares each set with two others per key,
 which joins large groups of copies at once.  The second compares all sets that
 share a key and are still in different groups.  Both drop pairs whose parities
 differ too much, then verify on the whole sets.  A set's parity tells for each
-of `PARITY_BITS` places whether an odd number of its shingles falls there; two
+of a number of places whether an odd number of its shingles falls there; two
 sets differ in at least as many shingles as their parities differ in places.
+Larger sets have more places, or all their parities would look alike.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from casewright.sources.tables import read_table
 
 #: The size ratio between one band and the next; at least 1 / threshold.
 BAND = 1.5
+#: Places in the parity of a small set; others have at least two places per shingle.
 PARITY_BITS = 2048
 #: Bits of the map that thins rows out before a join: 16 MB, however many rows there are.
 MAP_BITS = 1 << 27
@@ -125,8 +127,9 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _parity(shingles: np.ndarray) -> bytes:
-    places = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
-    return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).tobytes()
+    n_places = max(PARITY_BITS, 1 << (2 * len(shingles) - 1).bit_length())
+    places = (shingles & np.uint64(n_places - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=n_places) & 1).tobytes()
 
 
 def _sketches(docs: DataFrame, link: Threshold) -> DataFrame:
@@ -160,16 +163,42 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _near(a: np.ndarray, b: np.ndarray, size: np.ndarray, parity: np.ndarray, link: Threshold) -> np.ndarray:
+@dataclass(frozen=True)
+class Parities:
+    """The parities of many sets, one after the other; each has a power of two of 64-bit words."""
+    words: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def _folded(self, rows: np.ndarray, length: int) -> np.ndarray:
+        """Parities of `length` words: places that are equal but for their upper bits fall together."""
+        out = self.words[self.starts[rows, None] + np.arange(length)]
+        for at in range(length, int(self.lengths[rows].max()), length):
+            longer = np.flatnonzero(self.lengths[rows] > at)
+            out[longer] ^= self.words[self.starts[rows[longer], None] + np.arange(at, at + length)]
+        return out
+
+    def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """In how many places rows `a` and `b` differ, by the shorter parity of each pair."""
+        length = np.minimum(self.lengths[a], self.lengths[b])
+        out = np.zeros(len(a), np.int64)
+        for n in np.unique(length).tolist():
+            at = np.flatnonzero(length == n)
+            out[at] = np.bitwise_count(self._folded(a[at], n) ^ self._folded(b[at], n)).sum(axis=1, dtype=np.int64)
+        return out
+
+
+def _near(a: np.ndarray, b: np.ndarray, size: np.ndarray, parity: Parities, link: Threshold) -> np.ndarray:
     """Which pairs of rows `a` and `b` may link, by their sizes and parities."""
     near = np.flatnonzero(100 * np.minimum(size[a], size[b]) >= link.percent * np.maximum(size[a], size[b]))
     a, b = a[near], b[near]
-    apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
-    return near[(100 + link.percent) * apart <= (100 - link.percent) * (size[a] + size[b])]
+    return near[(100 + link.percent) * parity.apart(a, b) <= (100 - link.percent) * (size[a] + size[b])]
 
 
-def _parities(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+def _parities(column: pa.Array | pa.ChunkedArray) -> Parities:
+    found = column.to_pylist()
+    lengths = np.array([len(p) // 8 for p in found], np.int64)
+    return Parities(np.frombuffer(b"".join(found), np.uint64), np.cumsum(lengths) - lengths, lengths)
 
 
 def _first_pairs(shared: DataFrame, sets: DataFrame, link: Threshold) -> DataFrame:
@@ -239,11 +268,11 @@ def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     return _marked(rows, column, wanted).where("likely").drop("likely")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, link: Threshold) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, link: Threshold) -> DataFrame:
     """The pairs whose whole sets link.
 
-    Texts travel and are cut into shingles again where they meet: a text takes
-    half the space of its set.
+    Only the texts of these pairs travel.  They are cut into shingles again
+    where they meet: a text takes half the space of its set.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,16 +282,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, link: Threshold) -> DataFrame:
                 keep.append(100 * both >= link.percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = _likely(sets, "node", pairs.select(F.explode(F.array("a", "b"))))
-    left, right = (sets.select(F.col("node").alias(c), F.col("text").alias(f"of_{c}")) for c in "ab")
+    wanted = _likely(nodes, "node", pairs.select(F.explode(F.array("a", "b"))))
+    texts = stored(_first_texts(_likely(_texts(docs), "text_hash", wanted.select("text_hash")), wanted), "jaccard")
+    left, right = (texts.select(F.col("node").alias(c), F.col("text").alias(f"of_{c}")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
 
 def _first_texts(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The text of one document of each node."""
+    """Each node with the text of one of its documents."""
     key = ["doc_id", "text_hash"]
     texts, nodes = (rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1 << 63))) for rows in (texts, nodes))
-    return texts.join(nodes.select(*key), key).dropDuplicates(key).select("text")
+    return texts.join(nodes.select(*key, "node"), key).dropDuplicates(key).select("node", "text")
 
 
 def _keys(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, link: Threshold) -> DataFrame:
@@ -283,24 +313,26 @@ def _keys(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, link: Threshol
 
     copied = _likely(sketches.select("node", "text_hash").where("node is not null"), "node", nodes.where("copies > 1").select("node"))
     texts = _marked(_texts(docs), "text_hash", copied.select("text_hash"))
-    first = texts.where("not likely").select("text").unionByName(_first_texts(texts.where("likely"), nodes))
+    first = texts.where("not likely").select("text").unionByName(_first_texts(texts.where("likely"), nodes).select("text"))
     return first.mapInArrow(run, "key long, node long")
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, link: Threshold) -> DataFrame:
-    """Some nodes with the sizes and parities of their sets, and a text that has this set."""
+    """The given nodes, and a few others, with the sizes and parities of their sets.
+
+    Texts are measured where they are read.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                texts = batch.column(0).slice(at, 500)
-                found = [*shingle_sets(texts, link.words)]
+                found = [s for s in shingle_sets(batch.column(0).slice(at, 500), link.words) if len(s)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_node(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int64()),
-                     pa.array([_parity(s) for s in found], pa.binary()), texts],
-                    names=["node", "n_shingles", "parity", "text"])
+                     pa.array([_parity(s) for s in found], pa.binary())],
+                    names=["node", "n_shingles", "parity"])
 
-    texts = _likely(_texts(docs), "text_hash", nodes.select("text_hash"))
-    return _first_texts(texts, nodes).mapInArrow(run, "node long, n_shingles long, parity binary, text string")
+    texts = _likely(_texts(docs), "text_hash", nodes.select("text_hash")).select("text")
+    return texts.mapInArrow(run, "node long, n_shingles long, parity binary").dropDuplicates(["node"])
 
 
 def _in_blocks(shared: DataFrame) -> DataFrame:
@@ -341,14 +373,14 @@ def _grouped(docs: DataFrame, link: Threshold) -> tuple[DataFrame, DataFrame]:
     sets = stored(_sets(docs, nodes.join(shared.select("node").distinct(), "node", "left_semi"), link), "jaccard")
 
     tried = stored(_first_pairs(shared, sets, link), "jaccard")
-    groups = connected_components(_verified(tried, sets, link))
+    groups = connected_components(_verified(tried, docs, nodes, link))
 
     apart = shared.where("n > 3").select("key", "node", "n").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    rest = _in_blocks(apart).join(sets.drop("text"), "node").select("key", "side", "node", "component", "n_shingles", "parity")
+    rest = _in_blocks(apart).join(sets, "node").select("key", "side", "node", "component", "n_shingles", "parity")
     untried = stored(_candidates(rest.repartition("key").sortWithinPartitions("key", "side"), link).join(
         tried, ["a", "b"], "left_anti"), "jaccard")
-    links = _verified(untried, sets, link).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    links = _verified(untried, docs, nodes, link).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     return sketches, connected_components(links)
 
 

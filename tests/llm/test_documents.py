@@ -134,6 +134,18 @@ def test_sets_that_link_pass_the_parity_test():
         assert near.tolist() == [0]
 
 
+def test_parities_tell_large_sets_apart_and_fit_those_of_other_lengths():
+    rng = np.random.default_rng(5)
+    link = jaccard_join.Threshold(5, 80)
+    for small, large in ((6000, 6500), (16000, 19000), (130000, 140000)):
+        base = rng.integers(0, 1 << 63, large).astype(np.uint64)
+        sets = [base[:small], base, rng.integers(0, 1 << 63, small).astype(np.uint64), rng.integers(0, 1 << 63, large).astype(np.uint64)]
+        parity = jaccard_join._parities(pa.array([jaccard_join._parity(s) for s in sets]))
+        a, b = np.array([0, 1, 0, 0, 1, 2]), np.array([1, 0, 2, 3, 3, 3])
+        assert jaccard_join._near(a, b, np.array([len(s) for s in sets]), parity, link).tolist() == [0, 1]
+        assert parity.apart(a[:2], b[:2]).max() <= large - small
+
+
 def test_rows_with_any_column_names_keep_their_values(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(1, text, 5, "a", "b", 0.5), (2, text, 6, "c", "d", 0.6), (3, "another text", 7, "e", "f", 0.7)]
